@@ -8,8 +8,6 @@ Unicode decomposition and runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -151,26 +149,26 @@ def instagram_key(c: Column | str) -> Column:
     return F.nullif(F.regexp_replace(F.lower(strip_ws(c)), r"^@", ""), F.lit(""))
 
 
-def _name_key_text(s: str | None) -> str | None:
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s)
-    kept = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
-    return " ".join(kept.lower().split())
-
-
-@F.pandas_udf(StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(_name_key_text)
-
-
 def name_key(c: Column | str) -> Column:
     """Client name folded for matching: NFD without marks, lower-case, one space per run.
 
-    Apply it to distinct names rather than to every ledger row; the set of
-    names is far smaller than the ledger.
+    Spark SQL has no Unicode decomposition, so this runs as an Arrow-batched
+    pandas UDF. The function is built here, self-contained, so executors
+    receive it by value and need not import this package. Apply it to
+    distinct names rather than to every ledger row.
     """
-    return _name_key_udf(_col(c))
+    def fold(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(s):
+            if s is None:
+                return None
+            kept = "".join(ch for ch in unicodedata.normalize("NFD", s)
+                           if not unicodedata.category(ch).startswith("M"))
+            return " ".join(kept.lower().split())
+        return names.map(one)
+
+    return F.pandas_udf(fold, StringType())(_col(c))
 
 
 def utc_date(ts: Column | str) -> Column:

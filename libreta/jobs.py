@@ -16,9 +16,12 @@ arguments with the defaults of the nightly run, never the clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from libreta.functions import utc_date
+from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
-from libreta.plans import clients, finance, ledgers, staging
+from libreta.plans import clients, finance, ledgers, people, reports, scores, staging, timeseries
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake
 from libreta.sources.tabs import (
@@ -196,3 +199,164 @@ def campaign_daily_attribution(spark: SparkSession, tables_dir: str) -> DataFram
 def campaign_overlap_check(spark: SparkSession, tables_dir: str, until: str = AS_OF) -> DataFrame:
     """Overlapping campaigns of one workbook and channel, and campaigns with impossible dates."""
     return camp.campaign_overlap_check(read_table(spark, tables_dir, "ad_campaigns"), until)
+
+
+# ---------------------------------------------------------------- reports
+
+def revenue_by_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and mean price per workbook, line, style and year."""
+    return reports.revenue_by_style(build_sales(spark, tables_dir))
+
+
+def expense_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly expenses per category with each category's share of the month."""
+    return reports.expense_by_category_month(
+        ledgers.cashflow_ledger(staged_expenses(spark, tables_dir),
+                                staged_withdrawals(spark, tables_dir)))
+
+
+def withdrawals_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owner withdrawals per workbook, year and reason."""
+    return reports.withdrawals_by_reason(build_cashflow(spark, tables_dir))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly tattoo revenue share per payment method."""
+    return reports.payment_method_mix(build_sales(spark, tables_dir))
+
+
+def revenue_by_comuna(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tattoo sessions, clients and revenue per client comuna."""
+    return reports.revenue_by_comuna(staged_tattoos(spark, tables_dir))
+
+
+def tenant_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per business workbook."""
+    return reports.tenant_overview(build_sales(spark, tables_dir),
+                                   build_cashflow(spark, tables_dir))
+
+
+def duplicate_session_finder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales typed twice on distinct sheet rows."""
+    return reports.duplicate_session_finder(build_sales(spark, tables_dir))
+
+
+def first_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC date of the first extract of every sales sheet row, per business line."""
+    frames = []
+    for line, spec in (("tattoo", TATTOOS), ("art", ART), ("makeup", MAKEUP)):
+        tab = read_table(spark, tables_dir, spec.tab)
+        frames.append(tab.groupBy("workbook", "row_no")
+                      .agg(F.min("extracted_at").alias("_first"))
+                      .select(F.lit(line).alias("business_line"), "workbook", "row_no",
+                              utc_date("_first").alias("captured_on")))
+    return union_all(frames)
+
+
+def late_entry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after the sale each sales row first reached the sheet."""
+    return reports.late_entry_report(build_sales(spark, tables_dir),
+                                     first_capture(spark, tables_dir))
+
+
+def cumulative_cash_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cash in and out with the running net per workbook."""
+    return timeseries.cumulative_cash_position(build_sales(spark, tables_dir),
+                                               build_cashflow(spark, tables_dir))
+
+
+def rolling_90d_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 90-day revenue and active clients per workbook and sales day."""
+    return timeseries.rolling_90d_revenue(build_sales(spark, tables_dir))
+
+
+def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue growth on a gap-free month calendar."""
+    return timeseries.month_over_month_growth(build_sales(spark, tables_dir))
+
+
+def year_over_year_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per line against the same month a year earlier."""
+    return timeseries.year_over_year_revenue(build_sales(spark, tables_dir))
+
+
+def daily_revenue_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily revenue per workbook and business line."""
+    return timeseries.daily_revenue_calendar(build_sales(spark, tables_dir))
+
+
+def client_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohort retention per workbook."""
+    return timeseries.client_cohort_retention(build_sales(spark, tables_dir))
+
+
+def top_clients_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-spending clients of each workbook."""
+    return scores.top_clients_by_revenue(build_dim_clients(spark, tables_dir))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Recency, frequency and monetary scores per client."""
+    return scores.rfm_scores(clients.churn_risk(build_sales(spark, tables_dir), as_of,
+                                                INACTIVE_DAYS))
+
+
+def price_outlier_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tattoo sessions priced far from their style's median in the workbook."""
+    return scores.price_outlier_sessions(staged_tattoos(spark, tables_dir))
+
+
+def approx_distinct_clients_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct clients per workbook and month."""
+    return scores.approx_distinct_clients_monthly(build_sales(spark, tables_dir))
+
+
+def price_quantiles_by_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile tattoo price per style."""
+    return scores.price_quantiles_by_style(staged_tattoos(spark, tables_dir))
+
+
+def visit_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile days between visits per workbook."""
+    return scores.visit_gap_quantiles(build_sales(spark, tables_dir))
+
+
+def approx_top_styles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter styles per business line and year."""
+    return scores.approx_top_styles(build_sales(spark, tables_dir))
+
+
+def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart totals against ledger totals for every workbook."""
+    sales = build_sales(spark, tables_dir)
+    cash = build_cashflow(spark, tables_dir)
+    return scores.reconcile_marts(sales, cash, finance.fct_revenue(sales),
+                                  finance.monthly_pnl(sales, cash),
+                                  clients.dim_clients(sales, staged_tattoos(spark, tables_dir)))
+
+
+def normalized_client_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants of one client name within a workbook."""
+    return people.normalized_client_groups(build_sales(spark, tables_dir))
+
+
+def client_contact_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated contacts per folded client name."""
+    return people.client_contact_book(staged_tattoos(spark, tables_dir))
+
+
+def invalid_rut_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RUTs with an invalid shape or check digit."""
+    return people.invalid_rut_report(staged_tattoos(spark, tables_dir))
+
+
+def client_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client names linked into persons through shared contact details."""
+    return people.client_identity_resolution(spark, build_sales(spark, tables_dir),
+                                             staged_tattoos(spark, tables_dir))
+
+
+def client_phone_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone number history per client with validity dates, stored as a history table."""
+    return _stored(people.client_phone_history(staged_tattoos(spark, tables_dir)),
+                   "client_phone_history")

@@ -323,3 +323,261 @@ UNION ALL
 SELECT campaign_id, CAST(NULL AS BIGINT), workbook, channel, 0
 FROM c WHERE end_date < start_date
 """
+
+REVENUE_BY_STYLE_SQL = f"""
+SELECT workbook, business_line, style, CAST(year(transaction_date) AS INTEGER) AS year,
+       CAST(count(*) AS BIGINT) AS n_transactions, coalesce(sum(price_clp), 0.0) AS revenue_clp,
+       avg(price_clp) AS avg_price_clp
+FROM ({SALES_LEDGER_SQL}) s GROUP BY ALL
+"""
+
+EXPENSE_BY_CATEGORY_MONTH_SQL = f"""
+WITH g AS (
+  SELECT workbook, CAST(date_trunc('month', transaction_date) AS DATE) AS month, category,
+         CAST(count(*) AS BIGINT) AS n_rows, coalesce(sum(amount_clp), 0.0) AS amount_clp
+  FROM ({CASHFLOW_LEDGER_SQL}) c WHERE cashflow_type = 'expense' GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(amount_clp) OVER (PARTITION BY workbook, month) <> 0
+               THEN amount_clp / sum(amount_clp) OVER (PARTITION BY workbook, month) END AS share
+FROM g
+"""
+
+WITHDRAWALS_BY_REASON_SQL = f"""
+SELECT workbook, CAST(year(transaction_date) AS INTEGER) AS year, category,
+       CAST(count(*) AS BIGINT) AS n_rows, coalesce(sum(amount_clp), 0.0) AS amount_clp
+FROM ({CASHFLOW_LEDGER_SQL}) c WHERE cashflow_type = 'withdrawal' GROUP BY ALL
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH g AS (
+  SELECT workbook, CAST(date_trunc('month', transaction_date) AS DATE) AS month, payment_method,
+         CAST(count(*) AS BIGINT) AS n_transactions, coalesce(sum(price_clp), 0.0) AS revenue_clp
+  FROM ({SALES_LEDGER_SQL}) s WHERE business_line = 'tattoo' GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(revenue_clp) OVER (PARTITION BY workbook, month) <> 0
+               THEN revenue_clp / sum(revenue_clp) OVER (PARTITION BY workbook, month) END AS share
+FROM g
+"""
+
+REVENUE_BY_COMUNA_SQL = f"""
+SELECT workbook, client_comuna, CAST(count(*) AS BIGINT) AS n_sessions,
+       CAST(count(DISTINCT client_name) AS BIGINT) AS n_clients,
+       coalesce(sum(price_clp), 0.0) AS revenue_clp
+FROM ({STAGE_TATTOOS_SQL}) t GROUP BY ALL
+"""
+
+TOP_CLIENTS_BY_REVENUE_SQL = f"""{_CLIENT_BASE}
+SELECT workbook, CAST(rk AS INTEGER) AS rank, client_name, revenue_clp, n_visits FROM (
+  SELECT *, row_number() OVER (PARTITION BY workbook ORDER BY revenue_clp DESC, client_name) AS rk
+  FROM dim) x
+WHERE rk <= 10
+"""
+
+CUMULATIVE_CASH_POSITION_SQL = f"""
+WITH f AS (
+  SELECT workbook, transaction_date AS day, price_clp AS cin, CAST(NULL AS DOUBLE) AS cout
+  FROM ({SALES_LEDGER_SQL}) s WHERE transaction_date IS NOT NULL
+  UNION ALL
+  SELECT workbook, transaction_date, NULL, amount_clp
+  FROM ({CASHFLOW_LEDGER_SQL}) c WHERE transaction_date IS NOT NULL
+),
+d AS (
+  SELECT workbook, day, coalesce(sum(cin), 0.0) AS inflow_clp,
+         coalesce(sum(cout), 0.0) AS outflow_clp
+  FROM f GROUP BY workbook, day
+)
+SELECT workbook, day, inflow_clp, outflow_clp, inflow_clp - outflow_clp AS net_clp,
+       sum(inflow_clp - outflow_clp) OVER (PARTITION BY workbook ORDER BY day
+                                           ROWS UNBOUNDED PRECEDING) AS cumulative_net_clp
+FROM d
+"""
+
+ROLLING_90D_REVENUE_SQL = f"""
+WITH s AS (SELECT * FROM ({SALES_LEDGER_SQL}) x WHERE transaction_date IS NOT NULL),
+days AS (SELECT DISTINCT workbook, transaction_date AS day FROM s)
+SELECT d.workbook, d.day, coalesce(sum(s.price_clp), 0.0) AS revenue_90d,
+       CAST(count(DISTINCT s.client_name) AS BIGINT) AS n_clients_90d
+FROM days d JOIN s ON s.workbook = d.workbook
+  AND s.transaction_date BETWEEN d.day - INTERVAL 89 DAY AND d.day
+GROUP BY d.workbook, d.day
+"""
+
+YEAR_OVER_YEAR_REVENUE_SQL = f"""
+WITH m AS (
+  SELECT workbook, business_line, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         coalesce(sum(price_clp), 0.0) AS rev
+  FROM ({SALES_LEDGER_SQL}) s WHERE transaction_date IS NOT NULL GROUP BY ALL
+),
+p AS (SELECT workbook, business_line, CAST(month + INTERVAL 1 YEAR AS DATE) AS month, rev AS prev
+      FROM m)
+SELECT coalesce(m.workbook, p.workbook) AS workbook,
+       coalesce(m.business_line, p.business_line) AS business_line,
+       coalesce(m.month, p.month) AS month, coalesce(m.rev, 0.0) AS revenue_clp,
+       coalesce(p.prev, 0.0) AS prev_year_revenue_clp,
+       CASE WHEN coalesce(p.prev, 0.0) <> 0 THEN (coalesce(m.rev, 0.0) - p.prev) / p.prev END
+         AS yoy_growth
+FROM m FULL JOIN p ON m.workbook = p.workbook AND m.business_line = p.business_line
+  AND m.month = p.month
+"""
+
+TENANT_OVERVIEW_SQL = f"""
+WITH s AS ({SALES_LEDGER_SQL}), c AS ({CASHFLOW_LEDGER_SQL}),
+sa AS (
+  SELECT workbook, min(transaction_date) AS lo, max(transaction_date) AS hi,
+         count(*) AS n_sales, count(DISTINCT client_name) AS n_clients,
+         count(DISTINCT business_line) AS n_lines, coalesce(sum(price_clp), 0.0) AS rev
+  FROM s GROUP BY workbook
+),
+ca AS (
+  SELECT workbook, min(transaction_date) AS lo, max(transaction_date) AS hi,
+         coalesce(sum(amount_clp) FILTER (WHERE cashflow_type = 'expense'), 0.0) AS exp,
+         coalesce(sum(amount_clp) FILTER (WHERE cashflow_type = 'withdrawal'), 0.0) AS wd
+  FROM c GROUP BY workbook
+)
+SELECT coalesce(sa.workbook, ca.workbook) AS workbook,
+       CASE WHEN sa.lo IS NULL THEN ca.lo WHEN ca.lo IS NULL THEN sa.lo
+            ELSE least(sa.lo, ca.lo) END AS first_date,
+       CASE WHEN sa.hi IS NULL THEN ca.hi WHEN ca.hi IS NULL THEN sa.hi
+            ELSE greatest(sa.hi, ca.hi) END AS last_date,
+       CAST(coalesce(sa.n_sales, 0) AS BIGINT) AS n_sales,
+       CAST(coalesce(sa.n_clients, 0) AS BIGINT) AS n_clients,
+       CAST(coalesce(sa.n_lines, 0) AS BIGINT) AS n_lines,
+       coalesce(sa.rev, 0.0) AS revenue_clp, coalesce(ca.exp, 0.0) AS expense_clp,
+       coalesce(ca.wd, 0.0) AS withdrawal_clp
+FROM sa FULL JOIN ca ON sa.workbook = ca.workbook
+"""
+
+DUPLICATE_SESSION_FINDER_SQL = f"""
+SELECT workbook, business_line, client_name, transaction_date, price_clp, description,
+       CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(row_no)) AS row_nos
+FROM ({SALES_LEDGER_SQL}) s
+GROUP BY workbook, business_line, client_name, transaction_date, price_clp, description
+HAVING count(*) >= 2
+"""
+
+LATE_ENTRY_REPORT_SQL = f"""
+WITH firsts AS (
+  SELECT 'tattoo' AS business_line, workbook, row_no, min(extracted_at) AS f
+  FROM tattoo_tab GROUP BY ALL
+  UNION ALL SELECT 'art', workbook, row_no, min(extracted_at) FROM art_tab GROUP BY ALL
+  UNION ALL SELECT 'makeup', workbook, row_no, min(extracted_at) FROM makeup_tab GROUP BY ALL
+),
+j AS (
+  SELECT s.workbook, s.business_line, s.transaction_date,
+         CAST(CAST(timezone('UTC', f.f) AS DATE) - s.transaction_date AS INTEGER) AS delay
+  FROM ({SALES_LEDGER_SQL}) s JOIN firsts f USING (business_line, workbook, row_no)
+  WHERE s.transaction_date IS NOT NULL
+)
+SELECT workbook, business_line, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE delay > 30) AS BIGINT)
+         AS n_late, max(delay) AS max_delay_days
+FROM j GROUP BY ALL
+"""
+
+CLIENT_COHORT_RETENTION_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT workbook, client_name,
+         CAST(date_trunc('month', transaction_date) AS DATE) AS month
+  FROM ({SALES_LEDGER_SQL}) s WHERE transaction_date IS NOT NULL
+),
+c AS (SELECT workbook, client_name, min(month) AS cohort_month FROM m GROUP BY ALL),
+sz AS (SELECT workbook, cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL),
+a AS (
+  SELECT m.workbook, c.cohort_month,
+         CAST(datediff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+         count(*) AS n_active
+  FROM m JOIN c USING (workbook, client_name) GROUP BY ALL
+)
+SELECT a.workbook, a.cohort_month, a.months_since, CAST(sz.cohort_size AS BIGINT) AS cohort_size,
+       CAST(a.n_active AS BIGINT) AS n_active, a.n_active / sz.cohort_size AS retention
+FROM a JOIN sz USING (workbook, cohort_month)
+"""
+
+RFM_SCORES_SQL = f"""{_CLIENT_BASE},
+c AS (SELECT * FROM churn WHERE last_visit IS NOT NULL),
+w AS (
+  SELECT a.workbook, a.client_name,
+         count(*) FILTER (WHERE b.days_since_last_visit > a.days_since_last_visit) AS wr,
+         count(*) FILTER (WHERE b.n_visits < a.n_visits) AS wf,
+         count(*) FILTER (WHERE b.revenue_clp < a.revenue_clp) AS wm,
+         count(*) AS n
+  FROM c a JOIN c b ON a.workbook = b.workbook GROUP BY a.workbook, a.client_name
+)
+SELECT workbook, client_name, CAST(1 + floor(5 * wr / n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * wf / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * wm / n) AS INTEGER) AS m_score,
+       CAST(100 * (1 + floor(5 * wr / n)) + 10 * (1 + floor(5 * wf / n))
+            + (1 + floor(5 * wm / n)) AS INTEGER) AS rfm
+FROM w
+"""
+
+PRICE_OUTLIER_SESSIONS_SQL = f"""
+WITH t AS (SELECT * FROM ({STAGE_TATTOOS_SQL}) x WHERE price_clp IS NOT NULL),
+m AS (SELECT workbook, style, median(price_clp) AS med FROM t GROUP BY ALL HAVING count(*) >= 10)
+SELECT t.workbook, t.row_no, t.style, t.price_clp, m.med AS style_median_clp
+FROM t JOIN m USING (workbook, style)
+WHERE t.price_clp > 3 * m.med OR t.price_clp < m.med / 3
+"""
+
+INVALID_RUT_REPORT_SQL = f"""
+WITH t AS (
+  SELECT workbook, client_rut, client_name,
+         upper(regexp_replace(client_rut, '[.\\-\\s]', '', 'g')) AS n
+  FROM ({STAGE_TATTOOS_SQL}) x WHERE client_rut <> ''
+),
+v AS (
+  SELECT *, CASE WHEN regexp_full_match(n, '\\d{{7,8}}[0-9K]') THEN (
+      SELECT CASE 11 - (sum(CAST(substr(reverse(left(n, length(n) - 1)), i, 1) AS INTEGER)
+                             * (2 + (i - 1) % 6)) % 11)
+               WHEN 11 THEN '0' WHEN 10 THEN 'K'
+               ELSE CAST(11 - (sum(CAST(substr(reverse(left(n, length(n) - 1)), i, 1) AS INTEGER)
+                                   * (2 + (i - 1) % 6)) % 11) AS VARCHAR) END
+      FROM range(1, length(n)) r(i)) = right(n, 1) ELSE false END AS ok
+  FROM t
+)
+SELECT workbook, client_rut, CAST(count(*) AS BIGINT) AS n_rows,
+       list_sort(list(DISTINCT client_name)) AS client_names
+FROM v WHERE NOT ok GROUP BY workbook, client_rut
+"""
+
+CLIENT_PHONE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT workbook, client_name, tattoo_date AS d, client_phone
+  FROM ({STAGE_TATTOOS_SQL}) x WHERE tattoo_date IS NOT NULL AND client_phone <> ''
+),
+s AS (
+  SELECT *, lag(client_phone) OVER (PARTITION BY workbook, client_name
+                                    ORDER BY d, client_phone) AS prev
+  FROM r
+),
+st AS (SELECT * FROM s WHERE prev IS NULL OR prev <> client_phone)
+SELECT workbook, client_name, d AS valid_from, client_phone,
+       lead(d) OVER (PARTITION BY workbook, client_name ORDER BY d, client_phone) AS valid_to,
+       lead(d) OVER (PARTITION BY workbook, client_name ORDER BY d, client_phone) IS NULL
+         AS is_current
+FROM st
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""
+WITH m AS (
+  SELECT workbook, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         coalesce(sum(price_clp), 0.0) AS rev
+  FROM ({SALES_LEDGER_SQL}) s WHERE transaction_date IS NOT NULL GROUP BY ALL
+),
+b AS (SELECT workbook, min(month) AS lo, max(month) AS hi FROM m GROUP BY workbook),
+g AS (
+  SELECT workbook, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM b
+),
+f AS (
+  SELECT g.workbook, g.month, coalesce(m.rev, 0.0) AS revenue_clp
+  FROM g LEFT JOIN m USING (workbook, month)
+),
+l AS (
+  SELECT *, lag(revenue_clp) OVER (PARTITION BY workbook ORDER BY month) AS prev_revenue_clp
+  FROM f
+)
+SELECT *, CASE WHEN prev_revenue_clp <> 0
+               THEN (revenue_clp - prev_revenue_clp) / prev_revenue_clp END AS growth
+FROM l
+"""

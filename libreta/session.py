@@ -54,3 +54,22 @@ def scratch_root(spark: SparkSession, fallback: str, label: str = "work") -> str
     """A fresh folder under the shared checkpoint folder for this run's tables."""
     base = ensure_checkpoint_dir(spark, fallback)
     return f"{base.rstrip('/')}/libreta-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder, taken from the session.
+
+    Uses the context's folder, else the ``spark.checkpoint.dir`` setting,
+    else a folder under the session's warehouse, which on a cluster is
+    shared storage; only the last case sets anything.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_dir(spark)
+    if folder is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/libreta-checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder

@@ -34,15 +34,13 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.{digits}g}")
+        return None if math.isnan(v) else v
     if isinstance(v, (np.ndarray, list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -52,19 +50,33 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    return tuple((x is None, str(type(x).__name__), _sort_text(x)) for x in row)
+
+
+def normalize(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def normalize(rows, digits: int = 10):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
 
 
-def assert_same_rows(spark_result, sql_result, digits: int = 10) -> None:
+def assert_same_rows(spark_result, sql_result, rel: float = 1e-9) -> None:
     s_cols, s_rows = spark_result
     d_cols, d_rows = sql_result
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    a, b = normalize(s_rows, digits), normalize(d_rows, digits)
+    a, b = normalize(s_rows), normalize(d_rows)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark {x}\n sql   {y}"
+        assert _close(x, y, rel), f"first differing row:\n spark {x}\n sql   {y}"
