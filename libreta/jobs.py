@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
-from libreta.plans import clients, finance, ledgers, people, reports, scores, staging, timeseries
+from libreta.plans import (
+    clients, finance, ingest, ledgers, people, reports, scores, staging, timeseries,
+)
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake
 from libreta.sources.tabs import (
@@ -360,3 +362,30 @@ def client_phone_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phone number history per client with validity dates, stored as a history table."""
     return _stored(people.client_phone_history(staged_tattoos(spark, tables_dir)),
                    "client_phone_history")
+
+
+# ---------------------------------------------------------------- sheet grids
+
+def sheet_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported tab with its used dimensions."""
+    return ingest.sheet_catalog(read_table(spark, tables_dir, "sheet_grid"))
+
+
+def sheet_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw file name of every sheet name, flagging empty or shared ones."""
+    return ingest.sheet_slugs(read_table(spark, tables_dir, "sheet_grid"),
+                              read_table(spark, tables_dir, "sheet_configs"))
+
+
+def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, extra and duplicated headers per workbook and configured tab."""
+    configs = ingest.load_configs(read_table(spark, tables_dir, "sheet_configs"))
+    return ingest.header_drift_report(read_table(spark, tables_dir, "sheet_grid"), configs)
+
+
+def land_sheet_exports(spark: SparkSession, tables_dir: str,
+                       raw_root: str | None = None) -> DataFrame:
+    """Validate exported grids, land every good tab and return the audit of every tab."""
+    root = raw_root or lake.lake_root(spark, "raw")
+    return ingest.land_sheet_exports(spark, read_table(spark, tables_dir, "sheet_grid"),
+                                     read_table(spark, tables_dir, "sheet_configs"), root)

@@ -581,3 +581,77 @@ SELECT *, CASE WHEN prev_revenue_clp <> 0
                THEN (revenue_clp - prev_revenue_clp) / prev_revenue_clp END AS growth
 FROM l
 """
+
+# Whitespace as Python's str.isspace() sees it, in RE2 syntax.
+_WS_CLASS = (r"[\s\x{0B}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+             r"\x{202f}\x{205f}\x{3000}]")
+
+SHEET_CATALOG_SQL = """
+SELECT workbook, sheet, CAST(max(row_no) AS BIGINT) AS n_rows,
+       CAST(coalesce(max(len(cells)), 0) AS INTEGER) AS n_cols
+FROM sheet_grid GROUP BY workbook, sheet
+"""
+
+SHEET_SLUGS_SQL = f"""
+WITH n AS (SELECT DISTINCT sheet FROM (SELECT sheet FROM sheet_grid UNION ALL
+                                       SELECT sheet FROM sheet_configs) u),
+s AS (
+  SELECT sheet,
+         replace(trim(regexp_replace(lower(regexp_replace(sheet,
+             '[^\\p{{L}}\\p{{N}}{_WS_CLASS[1:-1]}]', '', 'g')), '{_WS_CLASS}+', ' ', 'g')),
+             ' ', '_') AS slug
+  FROM n
+)
+SELECT sheet, slug, slug = '' OR count(*) OVER (PARTITION BY slug) > 1 AS collides FROM s
+"""
+
+_GRID_TABS = """
+WITH wb AS (SELECT DISTINCT workbook FROM sheet_grid),
+pairs AS (SELECT wb.workbook, c.sheet, c.header_row, c.required FROM wb, sheet_configs c),
+st AS (SELECT workbook, sheet, max(row_no) AS last_row FROM sheet_grid GROUP BY ALL),
+hd AS (
+  SELECT g.workbook, g.sheet, g.cells AS header
+  FROM sheet_grid g JOIN sheet_configs c ON g.sheet = c.sheet AND g.row_no = c.header_row
+),
+t AS (
+  SELECT p.*, st.last_row, coalesce(hd.header, CAST([] AS VARCHAR[])) AS header
+  FROM pairs p LEFT JOIN st USING (workbook, sheet) LEFT JOIN hd USING (workbook, sheet)
+)
+"""
+
+HEADER_DRIFT_REPORT_SQL = f"""{_GRID_TABS}
+SELECT workbook, sheet, coalesce(last_row >= header_row, false) AS present,
+       CASE WHEN last_row >= header_row THEN
+         list_sort(list_distinct(list_filter(required, lambda x: NOT list_contains(header, x)))) END
+         AS missing_headers,
+       CASE WHEN last_row >= header_row THEN
+         list_sort(list_distinct(list_filter(header, lambda x: NOT list_contains(required, x)))) END
+         AS extra_headers,
+       CASE WHEN last_row >= header_row THEN
+         list_sort(list_distinct(list_filter(header,
+             lambda x: len(list_filter(header, lambda y: y = x)) > 1))) END AS duplicate_headers
+FROM t
+"""
+
+# The audit without its free-worded error column.
+LAND_SHEET_EXPORTS_STATUS_SQL = f"""{_GRID_TABS},
+v AS (
+  SELECT *, CASE
+      WHEN last_row IS NULL THEN 'absent'
+      WHEN header_row > last_row THEN 'short'
+      WHEN len(list_filter(required, lambda x: NOT list_contains(header, x))) > 0 THEN 'missing'
+      WHEN len(list_distinct(list_transform(header, lambda h: lower(h)))) < len(header) THEN 'dup'
+    END AS why
+  FROM t
+),
+d AS (
+  SELECT g.workbook, g.sheet, count(*) AS n
+  FROM sheet_grid g JOIN sheet_configs c ON g.sheet = c.sheet
+  WHERE g.row_no > c.header_row
+    AND len(list_filter(g.cells, lambda x: regexp_matches(x, '[^{_WS_CLASS[1:-1]}]'))) > 0
+  GROUP BY ALL
+)
+SELECT v.workbook, v.sheet, CASE WHEN why IS NULL THEN 'success' ELSE 'failed' END AS status,
+       CASE WHEN why IS NULL THEN CAST(coalesce(d.n, 0) AS BIGINT) END AS n_rows
+FROM v LEFT JOIN d USING (workbook, sheet)
+"""
