@@ -15,6 +15,8 @@ arguments with the defaults of the nightly run, never the clock.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,12 @@ from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
 from libreta.plans import (
-    clients, finance, ingest, ledgers, people, reports, scores, staging, timeseries,
+    audits, clients, finance, ingest, ledgers, people, reports, scores, staging, timeseries,
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
-from libreta.sources import lake
+from libreta.sources import lake, snapshots
 from libreta.sources.tabs import (
-    ART, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS, read_tab, read_table,
+    ALL_TABS, ART, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS, read_tab, read_table,
 )
 
 AS_OF = "2026-07-31"
@@ -389,3 +391,62 @@ def land_sheet_exports(spark: SparkSession, tables_dir: str,
     root = raw_root or lake.lake_root(spark, "raw")
     return ingest.land_sheet_exports(spark, read_table(spark, tables_dir, "sheet_grid"),
                                      read_table(spark, tables_dir, "sheet_configs"), root)
+
+
+# ---------------------------------------------------------------- version audits
+
+def _each_tab(spark: SparkSession, tables_dir: str, build) -> DataFrame:
+    return union_all([build(read_tab(spark, tables_dir, spec), spec) for spec in ALL_TABS])
+
+
+def current_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version history summary of every sheet row of the five landed tabs."""
+    return _each_tab(spark, tables_dir, audits.current_sheet_rows)
+
+
+def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counters per landed tab and workbook."""
+    return _each_tab(spark, tables_dir, audits.raw_quality_report)
+
+
+def extract_freshness(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """When each workbook's tabs were last extracted and how much the last extract changed."""
+    return _each_tab(spark, tables_dir,
+                     lambda tab, spec: audits.extract_freshness(tab, spec, as_of))
+
+
+def sheet_edit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every edit to a landed sheet row with the cells it changed."""
+    return _each_tab(spark, tables_dir, audits.sheet_edit_audit)
+
+
+def stream_extract_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, edited, cleared and repeated sheet rows per extract run (batch form)."""
+    return _each_tab(spark, tables_dir, audits.extract_stats)
+
+
+def snapshot_diff(spark: SparkSession, tables_dir: str, old_date: str = "2026-06-30",
+                  new_date: str = AS_OF) -> DataFrame:
+    """Sheet rows added, changed or removed between two daily snapshots."""
+    return _each_tab(spark, tables_dir,
+                     lambda tab, spec: audits.snapshot_diff(tab, spec, old_date, new_date))
+
+
+def snapshot_tabs_daily(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                        keep_days: int = 3, root: str | None = None) -> DataFrame:
+    """Write the retained days' full snapshots of every tab and report the readable ones.
+
+    Each run date gets its own committed snapshot (all five tabs, partitioned
+    by tab); the report reads back through the retention window.
+    """
+    root = root or f"{lake.lake_root(spark, 'snapshots')}/{lake.new_version()}"
+    end = dt.date.fromisoformat(as_of)
+    for back in range(keep_days - 1, -1, -1):
+        day = end - dt.timedelta(days=back)
+        frames = [audits.snapshot(read_tab(spark, tables_dir, spec), spec, day)
+                  .select(F.lit(spec.tab).alias("tab"), "workbook", "row_no")
+                  for spec in ALL_TABS]
+        snapshots.write_snapshot(union_all(frames), root, day, partition_by=["tab"])
+    stored = snapshots.read_snapshots(spark, root, as_of, keep_days)
+    return (stored.groupBy("tab", "run_date", "workbook")
+            .agg(F.count(F.lit(1)).alias("n_rows")))

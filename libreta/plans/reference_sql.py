@@ -655,3 +655,157 @@ SELECT v.workbook, v.sheet, CASE WHEN why IS NULL THEN 'success' ELSE 'failed' E
        CASE WHEN why IS NULL THEN CAST(coalesce(d.n, 0) AS BIGINT) END AS n_rows
 FROM v LEFT JOIN d USING (workbook, sheet)
 """
+
+# Landed tabs: (key cell, date cell, amount cell, every text cell in order).
+_TABS = {
+    "tattoo_tab": ("nombre", "fecha_tattoo", "precio",
+                   ["nombre", "rut", "comuna", "telefono", "ig", "mail", "tatuaje", "zona",
+                    "fecha_tattoo", "precio", "sena", "metodo_de_pago", "lugar_modalidad",
+                    "estilo", "tipo_cliente", "canal_adquisicion", "notas"]),
+    "art_tab": ("nombre", "fecha", "precio",
+                ["nombre", "fecha", "cuadro", "precio", "estilo", "notas"]),
+    "makeup_tab": ("nombre", "fecha", "precio",
+                   ["nombre", "fecha", "precio", "lugar", "estilo", "notas"]),
+    "expense_tab": ("fecha", "fecha", "monto",
+                    ["fecha", "negocio", "descripcion", "categoria", "monto", "metodo_de_pago",
+                     "notas"]),
+    "withdrawal_tab": ("fecha", "fecha", "monto",
+                       ["fecha", "negocio", "concepto", "monto", "motivo", "metodo", "notas"]),
+}
+
+
+def _blank(cells: list[str], prefix: str = "") -> str:
+    return "(" + " AND ".join(f"{prefix}{c} = ''" for c in cells) + ")"
+
+
+def _union(per_tab) -> str:
+    return "\nUNION ALL\n".join(per_tab(t, *spec) for t, spec in _TABS.items())
+
+
+def _current_sheet_rows(t, key, date, amount, cells):
+    return f"""
+SELECT '{t}' AS tab, workbook, row_no, CAST(count(*) AS BIGINT) AS n_deliveries,
+       CAST(count(DISTINCT extracted_at) AS BIGINT) AS n_versions,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS current_extracted_at,
+       arg_max({_blank(cells)}, extracted_at) AS is_cleared
+FROM {t} GROUP BY workbook, row_no"""
+
+
+CURRENT_SHEET_ROWS_SQL = _union(_current_sheet_rows)
+
+
+def _raw_quality(t, key, date, amount, cells):
+    return f"""
+SELECT * FROM (
+  SELECT '{t}' AS tab, workbook, CAST(count(*) AS BIGINT) AS n_raw,
+         CAST(count(*) FILTER (WHERE {key} = '') AS BIGINT) AS n_dropped_key,
+         CAST(count(*) FILTER (WHERE {key} <> '' AND {date} <> '' AND {_date(date)} IS NULL)
+              AS BIGINT) AS n_bad_date,
+         CAST(count(*) FILTER (WHERE {key} <> '' AND replace({amount}, ',', '') <> ''
+              AND NOT regexp_matches(replace({amount}, ',', ''), {_AMOUNT_CORE})) AS BIGINT)
+           AS n_bad_amount,
+         CAST(count(*) FILTER (WHERE {key} <> ''
+              AND regexp_matches({amount}, '^\\s*\\d{{1,3}}(\\.\\d{{3}})+\\s*$')) AS BIGINT)
+           AS n_dotted_amount
+  FROM ({_current(t)}) c GROUP BY workbook
+) q JOIN (
+  SELECT workbook, CAST(count(*) - count(DISTINCT (row_no, extracted_at)) AS BIGINT)
+           AS n_repeats
+  FROM {t} GROUP BY workbook
+) r USING (workbook)"""
+
+
+RAW_QUALITY_REPORT_SQL = _union(_raw_quality)
+
+
+def _freshness(t, key, date, amount, cells):
+    return f"""
+SELECT '{t}' AS tab, workbook, min(extracted_at) AS first_extracted_at,
+       max(extracted_at) AS last_extracted_at,
+       CAST(count(DISTINCT extracted_at) AS BIGINT) AS n_runs,
+       CAST(count(DISTINCT row_no) FILTER (WHERE is_last) AS BIGINT) AS n_changed_last,
+       CAST(DATE '2026-07-31' - CAST(timezone('UTC', max(extracted_at)) AS DATE) AS INTEGER)
+         AS days_since_last
+FROM (SELECT *, extracted_at = max(extracted_at) OVER (PARTITION BY workbook) AS is_last
+      FROM {t}) x
+GROUP BY workbook"""
+
+
+EXTRACT_FRESHNESS_SQL = _union(_freshness)
+
+
+def _versions(t, cells):
+    prev = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in cells)
+    return f"""
+SELECT *, lag(extracted_at) OVER w AS p_at, {prev}
+FROM (SELECT DISTINCT workbook, row_no, extracted_at, {", ".join(cells)} FROM {t}) d
+WINDOW w AS (PARTITION BY workbook, row_no ORDER BY extracted_at)"""
+
+
+def _changed_list(cells):
+    items = ", ".join(f"CASE WHEN {c} <> p_{c} THEN '{c}' END" for c in cells)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+def _edit_audit(t, key, date, amount, cells):
+    return f"""
+SELECT '{t}' AS tab, workbook, row_no, extracted_at, {_changed_list(cells)} AS changed_columns,
+       {_blank(cells)} AS is_cleared
+FROM ({_versions(t, cells)}) v WHERE p_at IS NOT NULL"""
+
+
+SHEET_EDIT_AUDIT_SQL = _union(_edit_audit)
+
+
+def _extract_stats(t, key, date, amount, cells):
+    return f"""
+SELECT '{t}' AS tab, d.workbook, d.extracted_at, d.n_deliveries, d.n_repeats, k.n_new,
+       k.n_edited, k.n_cleared
+FROM (
+  SELECT workbook, extracted_at, CAST(count(*) AS BIGINT) AS n_deliveries,
+         CAST(count(*) - count(DISTINCT row_no) AS BIGINT) AS n_repeats
+  FROM {t} GROUP BY ALL
+) d JOIN (
+  SELECT workbook, extracted_at,
+         CAST(count(*) FILTER (WHERE p_at IS NULL) AS BIGINT) AS n_new,
+         CAST(count(*) FILTER (WHERE p_at IS NOT NULL AND len({_changed_list(cells)}) > 0
+                               AND NOT {_blank(cells)}) AS BIGINT) AS n_edited,
+         CAST(count(*) FILTER (WHERE p_at IS NOT NULL AND {_blank(cells)}) AS BIGINT)
+           AS n_cleared
+  FROM ({_versions(t, cells)}) v GROUP BY ALL
+) k USING (workbook, extracted_at)"""
+
+
+STREAM_EXTRACT_STATS_SQL = _union(_extract_stats)
+
+
+def _snapshot(t, cells, day):
+    return f"""
+SELECT workbook, row_no, [{", ".join(cells)}] AS t FROM {t}
+WHERE CAST(timezone('UTC', extracted_at) AS DATE) <= DATE '{day}'
+QUALIFY row_number() OVER (PARTITION BY workbook, row_no ORDER BY extracted_at DESC) = 1
+    AND NOT {_blank(cells)}"""
+
+
+def _snapshot_diff(t, key, date, amount, cells):
+    return f"""
+SELECT '{t}' AS tab, coalesce(o.workbook, n.workbook) AS workbook,
+       coalesce(o.row_no, n.row_no) AS row_no,
+       CASE WHEN o.row_no IS NULL THEN 'added' WHEN n.row_no IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
+FROM ({_snapshot(t, cells, '2026-06-30')}) o
+FULL JOIN ({_snapshot(t, cells, '2026-07-31')}) n USING (workbook, row_no)
+WHERE o.row_no IS NULL OR n.row_no IS NULL OR o.t <> n.t"""
+
+
+SNAPSHOT_DIFF_SQL = _union(_snapshot_diff)
+
+
+def _snapshot_counts(t, key, date, amount, cells):
+    days = ("2026-07-29", "2026-07-30", "2026-07-31")
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS tab, DATE '{d}' AS run_date, workbook, CAST(count(*) AS BIGINT) AS n_rows "
+        f"FROM ({_snapshot(t, cells, d)}) s GROUP BY workbook" for d in days)
+
+
+SNAPSHOT_TABS_DAILY_SQL = _union(_snapshot_counts)
