@@ -24,7 +24,8 @@ from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
 from libreta.plans import (
-    audits, clients, finance, ingest, ledgers, people, reports, scores, staging, timeseries,
+    audits, clients, finance, ingest, ledgers, people, pipeline, reports, scores, staging,
+    timeseries,
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake, snapshots
@@ -450,3 +451,129 @@ def snapshot_tabs_daily(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
     stored = snapshots.read_snapshots(spark, root, as_of, keep_days)
     return (stored.groupBy("tab", "run_date", "workbook")
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+# ---------------------------------------------------------------- stored pipelines
+
+RUN_TS = "2026-07-31T07:00:00Z"
+SERVED_MARTS = ("fct_revenue", "dim_clients", "monthly_pnl", "loyal_clients", "churn_risk",
+                "channel_performance", "campaign_roas", "seasonality")
+CATCH_UP_DAYS_PER_COMMIT = 366
+
+
+def _fresh_root(spark: SparkSession, label: str) -> str:
+    return f"{lake.lake_root(spark, label)}/{lake.new_version()}"
+
+
+def write_partitioned_ledgers(spark: SparkSession, tables_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Store both ledgers partitioned by year and month; return the sales ledger read back."""
+    return pipeline.write_partitioned_ledgers(build_sales(spark, tables_dir),
+                                              build_cashflow(spark, tables_dir),
+                                              root or lake.lake_root(spark, "ledgers"))
+
+
+def _tabs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {spec.tab: read_tab(spark, tables_dir, spec) for spec in ALL_TABS}
+
+
+def incremental_ledger_merge(spark: SparkSession, tables_dir: str, until: str = AS_OF,
+                             root: str | None = None,
+                             days_per_commit: int = CATCH_UP_DAYS_PER_COMMIT) -> DataFrame:
+    """Merge extract days into stored ledgers, resuming after the last committed day.
+
+    With a fresh ``root`` this catches up from the first extract; the
+    nightly run passes the shared root and ``days_per_commit=1``.
+    """
+    merged = pipeline.incremental_ledger_merge(
+        spark, _tabs(spark, tables_dir), root or _fresh_root(spark, "incremental"),
+        dt.date.fromisoformat(until), days_per_commit)
+    return merged["sales_ledger"]
+
+
+def merge_tattoo_extracts(spark: SparkSession, tables_dir: str, until: str = AS_OF,
+                          root: str | None = None,
+                          days_per_commit: int = CATCH_UP_DAYS_PER_COMMIT) -> DataFrame:
+    """Upsert the tattoo tab's extracts into the stored current table and return it."""
+    return pipeline.merge_tattoo_extracts(
+        spark, read_table(spark, tables_dir, TATTOOS.tab),
+        root or _fresh_root(spark, "tattoo-current"), dt.date.fromisoformat(until),
+        days_per_commit)
+
+
+def _mart_builders(spark: SparkSession, tables_dir: str) -> dict:
+    return {
+        "fct_revenue": lambda: build_fct_revenue(spark, tables_dir),
+        "dim_clients": lambda: build_dim_clients(spark, tables_dir),
+        "monthly_pnl": lambda: build_monthly_pnl(spark, tables_dir),
+        "loyal_clients": lambda: loyal_clients(spark, tables_dir),
+        "churn_risk": lambda: churn_risk(spark, tables_dir),
+        "channel_performance": lambda: channel_performance(spark, tables_dir),
+        "campaign_roas": lambda: campaign_roas(spark, tables_dir),
+        "seasonality": lambda: seasonality(spark, tables_dir),
+    }
+
+
+def publish_serving(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS,
+                    serving_root: str | None = None) -> DataFrame:
+    """Publish the marts under a versioned folder, move the marker, report through it."""
+    root = serving_root or _fresh_root(spark, "serving")
+    marts = {name: build() for name, build in _mart_builders(spark, tables_dir).items()}
+    pipeline.publish_serving(marts, root, run_ts)
+    return pipeline.serving_summary(spark, root, list(SERVED_MARTS))
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, run_date: str = AS_OF,
+                    as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """The daily entry point: land exports, rebuild and store every model, test, publish.
+
+    Each layer is stored before the next reads it (staging, then ledgers,
+    then tests and marts), so each is computed once. Stored tables live
+    under ``<root>/run_date=<run_date>/``; a rerun for the date commits new
+    versions there and leaves other dates alone. If a ledger test fails,
+    nothing is published and the previous serving version stays current.
+    """
+    base = root or lake.lake_root(spark, "nightly")
+    day_root = f"{base.rstrip('/')}/run_date={run_date}"
+    ingest.land_sheet_exports(spark, read_table(spark, tables_dir, "sheet_grid"),
+                              read_table(spark, tables_dir, "sheet_configs"),
+                              f"{base.rstrip('/')}/raw")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return lake.store_table(df, day_root, name)
+
+    st = {
+        "stage_tattoos": store(staged_tattoos(spark, tables_dir), "stage_tattoos"),
+        "stage_art": store(staged_art(spark, tables_dir), "stage_art"),
+        "stage_makeup": store(staged_makeup(spark, tables_dir), "stage_makeup"),
+        "stage_expenses": store(staged_expenses(spark, tables_dir), "stage_expenses"),
+        "stage_withdrawals": store(staged_withdrawals(spark, tables_dir), "stage_withdrawals"),
+    }
+    sales = store(ledgers.sales_ledger(st["stage_tattoos"], st["stage_art"],
+                                       st["stage_makeup"]), "sales_ledger")
+    cash = store(ledgers.cashflow_ledger(st["stage_expenses"], st["stage_withdrawals"]),
+                 "cashflow_ledger")
+    tests = store(_ledger_tests(st["stage_tattoos"], sales, cash), "ledger_tests")
+    tattoos = st["stage_tattoos"]
+    dim = store(clients.dim_clients(sales, tattoos), "dim_clients")
+    marts = {
+        "fct_revenue": store(finance.fct_revenue(sales), "fct_revenue"),
+        "dim_clients": dim,
+        "monthly_pnl": store(finance.monthly_pnl(sales, cash), "monthly_pnl"),
+        "loyal_clients": store(clients.loyal_clients(dim, MIN_VISITS), "loyal_clients"),
+        "churn_risk": store(clients.churn_risk(sales, as_of, INACTIVE_DAYS), "churn_risk"),
+        "channel_performance": store(clients.channel_performance(sales, tattoos, as_of,
+                                                                 INACTIVE_DAYS),
+                                     "channel_performance"),
+        "campaign_roas": store(camp.campaign_roas(
+            tattoos, read_table(spark, tables_dir, "ad_campaigns")), "campaign_roas"),
+        "seasonality": store(finance.seasonality(sales), "seasonality"),
+    }
+    failed = tests.filter(~F.col("passed")).limit(1).count()
+    if failed == 0:
+        pipeline.publish_serving(marts, f"{base.rstrip('/')}/serving",
+                                 f"{run_date}T07:00:00Z")
+    built = {**st, "sales_ledger": sales, "cashflow_ledger": cash, "ledger_tests": tests,
+             **marts}
+    counts = [(name, df.count()) for name, df in built.items()]
+    return spark.createDataFrame(counts, "model string, n_rows bigint")

@@ -25,13 +25,16 @@ def tag_source(df: DataFrame, column: str, value: str) -> DataFrame:
     return df.select(F.lit(value).alias(column), "*")
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Order columns as ``schema`` and fill the ones the frame lacks with typed NULLs."""
+def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Order columns as ``schema`` and fill the ones the frame lacks with typed NULLs.
+
+    Columns named in ``keep`` follow unchanged, after the schema's.
+    """
     have = set(df.columns)
     return df.select(*[
         (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
-    ])
+    ], *keep)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -29,46 +29,50 @@ BUSINESS_LINES = ("tattoo", "art", "makeup")
 CASHFLOW_TYPES = ("expense", "withdrawal")
 
 
-def sales_ledger(tattoos: DataFrame, art: DataFrame, makeup: DataFrame) -> DataFrame:
+def sales_ledger(tattoos: DataFrame, art: DataFrame, makeup: DataFrame,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Bag union of the three staged sales models under one schema.
 
     A column a line lacks is NULL (art has no location or payment method,
     makeup no description or payment method); a blank cell stays ''. The
     union is a narrow operation: no shuffle beyond the staging models'.
+    Columns named in ``keep`` are carried through after the ledger's own.
     """
     t = tattoos.select("workbook", "row_no", "client_name",
                        F.col("tattoo_date").alias("transaction_date"),
                        F.col("tattoo_description").alias("description"), "style",
                        F.col("location_type").alias("location"), "payment_method",
-                       "price_clp", "notes")
+                       "price_clp", "notes", *keep)
     a = art.select("workbook", "row_no", "client_name",
                    F.col("sale_date").alias("transaction_date"),
                    F.col("artwork_description").alias("description"), "style",
-                   "price_clp", "notes")
+                   "price_clp", "notes", *keep)
     m = makeup.select("workbook", "row_no", "client_name",
                       F.col("booking_date").alias("transaction_date"), "style", "location",
-                      "price_clp", "notes")
+                      "price_clp", "notes", *keep)
     return union_all([
-        conform(tag_source(t, "business_line", "tattoo"), SALES_SCHEMA),
-        conform(tag_source(a, "business_line", "art"), SALES_SCHEMA),
-        conform(tag_source(m, "business_line", "makeup"), SALES_SCHEMA),
+        conform(tag_source(t, "business_line", "tattoo"), SALES_SCHEMA, keep),
+        conform(tag_source(a, "business_line", "art"), SALES_SCHEMA, keep),
+        conform(tag_source(m, "business_line", "makeup"), SALES_SCHEMA, keep),
     ])
 
 
-def cashflow_ledger(expenses: DataFrame, withdrawals: DataFrame) -> DataFrame:
+def cashflow_ledger(expenses: DataFrame, withdrawals: DataFrame,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Bag union of expenses and owner withdrawals; amounts keep their sign.
 
     A withdrawal's concept becomes the description and its reason the category.
+    Columns named in ``keep`` are carried through after the ledger's own.
     """
     e = expenses.select("workbook", "row_no", "business",
                         F.col("expense_date").alias("transaction_date"), "description",
-                        "category", "payment_method", "amount_clp", "notes")
+                        "category", "payment_method", "amount_clp", "notes", *keep)
     w = withdrawals.select("workbook", "row_no", "business",
                            F.col("withdrawal_date").alias("transaction_date"),
                            F.col("concept").alias("description"),
                            F.col("reason").alias("category"), "payment_method", "amount_clp",
-                           "notes")
+                           "notes", *keep)
     return union_all([
-        conform(tag_source(e, "cashflow_type", "expense"), CASHFLOW_SCHEMA),
-        conform(tag_source(w, "cashflow_type", "withdrawal"), CASHFLOW_SCHEMA),
+        conform(tag_source(e, "cashflow_type", "expense"), CASHFLOW_SCHEMA, keep),
+        conform(tag_source(w, "cashflow_type", "withdrawal"), CASHFLOW_SCHEMA, keep),
     ])

@@ -809,3 +809,43 @@ def _snapshot_counts(t, key, date, amount, cells):
 
 
 SNAPSHOT_TABS_DAILY_SQL = _union(_snapshot_counts)
+
+WRITE_PARTITIONED_LEDGERS_SQL = f"""
+SELECT *, CAST(year(transaction_date) AS INTEGER) AS year,
+       CAST(month(transaction_date) AS INTEGER) AS month
+FROM ({SALES_LEDGER_SQL}) s
+"""
+
+INCREMENTAL_LEDGER_MERGE_SQL = SALES_LEDGER_SQL
+
+_TATTOO_CELLS = _TABS["tattoo_tab"][3]
+
+MERGE_TATTOO_EXTRACTS_SQL = f"""
+SELECT workbook, row_no, extracted_at, {", ".join(_TATTOO_CELLS)}
+FROM ({_current('tattoo_tab')}) c
+WHERE NOT {_blank(_TATTOO_CELLS)}
+"""
+
+
+def _counts(models: dict[str, str], label: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, CAST(count(*) AS BIGINT) AS n_rows FROM ({q}) x"
+        for name, q in models.items())
+
+
+_SERVED = {
+    "fct_revenue": FCT_REVENUE_SQL, "dim_clients": DIM_CLIENTS_SQL,
+    "monthly_pnl": MONTHLY_PNL_SQL, "loyal_clients": LOYAL_CLIENTS_SQL,
+    "churn_risk": CHURN_RISK_SQL, "channel_performance": CHANNEL_PERFORMANCE_SQL,
+    "campaign_roas": CAMPAIGN_ROAS_SQL, "seasonality": SEASONALITY_SQL,
+}
+
+PUBLISH_SERVING_SQL = (f"SELECT mart, n_rows, '2026-07-31T07:00:00Z' AS run_ts "
+                       f"FROM ({_counts(_SERVED, 'mart')}) c")
+
+NIGHTLY_REFRESH_SQL = _counts({
+    "stage_tattoos": STAGE_TATTOOS_SQL, "stage_art": STAGE_ART_SQL,
+    "stage_makeup": STAGE_MAKEUP_SQL, "stage_expenses": STAGE_EXPENSES_SQL,
+    "stage_withdrawals": STAGE_WITHDRAWALS_SQL, "sales_ledger": SALES_LEDGER_SQL,
+    "cashflow_ledger": CASHFLOW_LEDGER_SQL, "ledger_tests": LEDGER_TESTS_SQL, **_SERVED,
+}, "model")

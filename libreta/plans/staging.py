@@ -57,3 +57,25 @@ def stage_expenses(expense_tab: DataFrame, strict: bool = True) -> DataFrame:
 def stage_withdrawals(withdrawal_tab: DataFrame, strict: bool = True) -> DataFrame:
     """One row per owner withdrawal whose date cell is not ''; signs as recorded."""
     return stage(withdrawal_tab, WITHDRAWALS, strict)
+
+
+VERSION_COLUMNS = ("extracted_at", "_live", "_amount_text")
+
+
+def stage_versions(tab: DataFrame, spec: TabSpec) -> DataFrame:
+    """Every version of a tab's rows in staged shape, for incremental merges.
+
+    Nothing is filtered: ``_live`` says whether the version's key cell is
+    non-empty, ``extracted_at`` orders versions, and the amount stays as
+    ``_amount_text`` (``price_clp``/``amount_clp`` is a lenient parse) so a
+    malformed amount in a version that a later one supersedes never fails
+    a merge; the strict parse happens when the merged ledger is read.
+    """
+    return tab.select(
+        "workbook", "row_no",
+        *[F.col(src).alias(dst) for src, dst in spec.text],
+        parse_date(spec.date).alias(spec.date_name),
+        parse_amount(spec.amount, strict=False).alias(spec.amount_name),
+        "extracted_at", (F.col(spec.key) != "").alias("_live"),
+        F.col(spec.amount).alias("_amount_text"),
+    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,26 +53,37 @@ def _append_commit(spark: SparkSession, root: str, name: str, version: str,
 
 
 def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-                  version: str | None = None) -> str:
-    """Write ``df`` as a new version of table ``name`` and commit it; returns the version."""
+                  version: str | None = None, extra: dict | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` and commit it; returns the version.
+
+    ``extra`` is stored with the commit record (for example the last input
+    day a version covers, so a restarted job knows where to resume).
+    """
     version = version or new_version()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_path(root, name)}/v={version}")
-    _append_commit(df.sparkSession, root, name, version)
+    _append_commit(df.sparkSession, root, name, version, extra)
     return version
 
 
-def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest committed version of ``name``, or None before the first commit."""
+def latest_commit(spark: SparkSession, root: str, name: str,
+                  fields: tuple[str, ...] = ()) -> dict | None:
+    """The newest commit record of ``name`` (version plus ``fields``), or None."""
+    schema = ", ".join(f"{f} string" for f in ("version", "committed_at", *fields))
     try:
-        log = spark.read.schema("version string, committed_at string").json(
-            f"{table_path(root, name)}/{COMMITS}")
-    except Exception:  # no commit log yet
+        log = spark.read.schema(schema).json(f"{table_path(root, name)}/{COMMITS}")
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+    except AnalysisException:  # no commit log yet
         return None
-    newest = log.orderBy(F.col("version").desc()).select("version").limit(1).collect()
-    return newest[0]["version"] if newest else None
+    return rows[0].asDict() if rows else None
+
+
+def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest committed version of ``name``, or None before the first commit."""
+    record = latest_commit(spark, root, name)
+    return record["version"] if record else None
 
 
 def read_version(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
