@@ -29,6 +29,7 @@ from libreta.plans import (
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake, snapshots
+from libreta.streaming import ledgers as streams
 from libreta.sources.tabs import (
     ALL_TABS, ART, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS, read_tab, read_table,
 )
@@ -577,3 +578,29 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, run_date: str = AS_OF,
              **marts}
     counts = [(name, df.count()) for name, df in built.items()]
     return spark.createDataFrame(counts, "model string, n_rows bigint")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_into(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...],
+                 with_pnl: bool) -> str:
+    root = _fresh_root(spark, "stream")
+    sources = {spec.tab: (tables_dir, f"{spec.tab}.parquet") for spec in ALL_TABS}
+    streams.run_stream(spark, sources, root, f"{root}/_checkpoint", kinds, with_pnl)
+    return root
+
+
+def stream_sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales ledger kept by a checkpointed stream over the three sales tabs."""
+    return streams.stored_sales_ledger(spark, _stream_into(spark, tables_dir, ("sales",), False))
+
+
+def stream_cashflow_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cash-outflow ledger kept by a checkpointed stream over the outflow tabs."""
+    return streams.stored_cashflow_ledger(
+        spark, _stream_into(spark, tables_dir, ("cashflow",), False))
+
+
+def stream_monthly_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly P&L maintained by a checkpointed stream over all five tabs."""
+    return streams.stored_pnl(spark, _stream_into(spark, tables_dir, ("sales", "cashflow"), True))

@@ -849,3 +849,9 @@ NIGHTLY_REFRESH_SQL = _counts({
     "stage_withdrawals": STAGE_WITHDRAWALS_SQL, "sales_ledger": SALES_LEDGER_SQL,
     "cashflow_ledger": CASHFLOW_LEDGER_SQL, "ledger_tests": LEDGER_TESTS_SQL, **_SERVED,
 }, "model")
+
+STREAM_SALES_LEDGER_SQL = SALES_LEDGER_SQL
+
+STREAM_CASHFLOW_LEDGER_SQL = CASHFLOW_LEDGER_SQL
+
+STREAM_MONTHLY_PNL_SQL = MONTHLY_PNL_SQL
