@@ -24,8 +24,8 @@ from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
 from libreta.plans import (
-    audits, clients, finance, ingest, ledgers, people, pipeline, reports, scores, staging,
-    timeseries,
+    audits, clients, finance, ingest, ledgers, models, people, pipeline, reports, scores,
+    staging, timeseries,
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake, snapshots
@@ -604,3 +604,30 @@ def stream_cashflow_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_monthly_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly P&L maintained by a checkpointed stream over all five tabs."""
     return streams.stored_pnl(spark, _stream_into(spark, tables_dir, ("sales", "cashflow"), True))
+
+
+# ---------------------------------------------------------------- models
+
+CHURN_CUTOFF = "2026-01-01"
+CHURN_HORIZON = "2026-06-30"
+
+
+def expense_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted categories for uncategorised expenses."""
+    return models.expense_category_classifier(staged_expenses(spark, tables_dir))
+
+
+def churn_model(spark: SparkSession, tables_dir: str, cutoff: str = CHURN_CUTOFF,
+                horizon: str = CHURN_HORIZON) -> DataFrame:
+    """Each client's chance of returning within six months of the cutoff."""
+    return models.churn_model(build_sales(spark, tables_dir), cutoff, horizon)
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Six months of forecast revenue per workbook from level and seasonality."""
+    return models.revenue_forecast(build_sales(spark, tables_dir), as_of)
+
+
+def client_segments(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Behavioural client segments per workbook."""
+    return models.client_segments(build_sales(spark, tables_dir), as_of)
