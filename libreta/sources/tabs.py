@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 VERSION_KEY = ("workbook", "row_no")
 VERSION_ORDER = "extracted_at"
@@ -102,6 +103,14 @@ ALL_TABS = SALES_TABS + OUTFLOW_TABS
 TAB_BY_NAME = {spec.tab: spec for spec in ALL_TABS}
 
 
+def tab_schema(spec: TabSpec) -> StructType:
+    """The declared schema of a landed tab: meta columns, then every text cell."""
+    return StructType([StructField("workbook", StringType()),
+                       StructField("row_no", IntegerType()),
+                       StructField("extracted_at", TimestampType()),
+                       *[StructField(c, StringType()) for c in spec.cells]])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one input table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
