@@ -74,9 +74,16 @@ def _cashflow_versions(tabs: dict[str, DataFrame]) -> DataFrame:
                                    keep=staging.VERSION_COLUMNS)
 
 
-def live_ledger(state: DataFrame, schema, amount: str) -> DataFrame:
-    """The ledger view of a merged state: live rows, amounts parsed strictly."""
+def live_ledger(state: DataFrame, schema, amount: str, strict: bool = True) -> DataFrame:
+    """The ledger view of a merged state: live rows, amounts parsed strictly.
+
+    With ``strict=False`` the lenient amount kept in the state is used
+    instead, for intermediate results computed while later versions may
+    still replace a malformed amount.
+    """
     live = state.filter(F.col("_live"))
+    if not strict:
+        return live.select(*schema.fieldNames())
     return live.select(*[parse_amount("_amount_text").alias(amount) if f.name == amount
                          else F.col(f.name) for f in schema.fields])
 
