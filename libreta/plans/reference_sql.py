@@ -855,3 +855,76 @@ STREAM_SALES_LEDGER_SQL = SALES_LEDGER_SQL
 STREAM_CASHFLOW_LEDGER_SQL = CASHFLOW_LEDGER_SQL
 
 STREAM_MONTHLY_PNL_SQL = MONTHLY_PNL_SQL
+
+
+def _name_key(x: str) -> str:
+    return (f"trim(regexp_replace(lower(strip_accents({x})), '{_WS_CLASS}+', ' ', 'g'), "
+            f"' ')")
+
+
+NORMALIZED_CLIENT_GROUPS_SQL = f"""
+WITH n AS (
+  SELECT workbook, client_name, CAST(count(*) AS BIGINT) AS n_rows,
+         {_name_key('client_name')} AS name_key
+  FROM ({SALES_LEDGER_SQL}) s GROUP BY workbook, client_name
+)
+SELECT workbook, client_name, name_key, n_rows,
+       CAST(count(*) OVER (PARTITION BY workbook, name_key) AS BIGINT) AS n_forms
+FROM n
+"""
+
+
+def _sorted_keys(expr: str) -> str:
+    return (f"coalesce(list_sort(list_distinct(list({expr}) FILTER (WHERE {expr} IS NOT NULL))), "
+            f"CAST([] AS VARCHAR[]))")
+
+
+_PHONE = ("CASE WHEN length(regexp_replace(client_phone, '[^0-9]', '', 'g')) >= 8 "
+          "THEN right(regexp_replace(client_phone, '[^0-9]', '', 'g'), 8) END")
+_EMAIL = (f"nullif(lower(regexp_replace(client_email, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')),"
+          f" '')")
+_IG = (f"nullif(regexp_replace(lower(regexp_replace(client_instagram, "
+       f"'^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')), '^@', ''), '')")
+_RUT = "nullif(upper(regexp_replace(client_rut, '[.\\-\\s]', '', 'g')), '')"
+
+CLIENT_CONTACT_BOOK_SQL = f"""
+SELECT workbook, {_name_key('client_name')} AS name_key, CAST(count(*) AS BIGINT) AS n_sessions,
+       {_sorted_keys(_PHONE)} AS phones, {_sorted_keys(_EMAIL)} AS emails,
+       {_sorted_keys(_IG)} AS instagram, {_sorted_keys(_RUT)} AS ruts
+FROM ({STAGE_TATTOOS_SQL}) t
+GROUP BY workbook, {_name_key('client_name')}
+"""
+
+RECONCILE_MARTS_SQL = f"""
+WITH s AS (SELECT workbook, sum(price_clp) AS rev, CAST(count(*) AS DOUBLE) AS n
+           FROM ({SALES_LEDGER_SQL}) x GROUP BY workbook),
+c AS (SELECT workbook,
+             sum(amount_clp) FILTER (WHERE cashflow_type = 'expense') AS exp,
+             sum(amount_clp) FILTER (WHERE cashflow_type = 'withdrawal') AS wd
+      FROM ({CASHFLOW_LEDGER_SQL}) x GROUP BY workbook),
+f AS (SELECT workbook, sum(revenue_clp) AS frev FROM ({FCT_REVENUE_SQL}) x GROUP BY workbook),
+p AS (SELECT workbook, sum(revenue_clp) AS prev, sum(expense_clp) AS pexp,
+             sum(withdrawal_clp) AS pwd FROM ({MONTHLY_PNL_SQL}) x GROUP BY workbook),
+d AS (SELECT workbook, CAST(sum(n_transactions) AS DOUBLE) AS dn
+      FROM ({DIM_CLIENTS_SQL}) x GROUP BY workbook),
+w AS (SELECT workbook FROM s UNION SELECT workbook FROM c),
+v AS (
+  SELECT w.workbook, coalesce(s.rev, 0.0) AS l_rev, coalesce(s.n, 0.0) AS l_n,
+         coalesce(c.exp, 0.0) AS l_exp, coalesce(c.wd, 0.0) AS l_wd,
+         coalesce(f.frev, 0.0) AS m_frev, coalesce(p.prev, 0.0) AS m_prev,
+         coalesce(p.pexp, 0.0) AS m_exp, coalesce(p.pwd, 0.0) AS m_wd, coalesce(d.dn, 0.0) AS m_n
+  FROM w LEFT JOIN s USING (workbook) LEFT JOIN c USING (workbook) LEFT JOIN f USING (workbook)
+  LEFT JOIN p USING (workbook) LEFT JOIN d USING (workbook)
+),
+l AS (
+  SELECT workbook, 'fct_revenue_revenue' AS check_name, l_rev AS ledger_value,
+         m_frev AS mart_value FROM v
+  UNION ALL SELECT workbook, 'pnl_revenue', l_rev, m_prev FROM v
+  UNION ALL SELECT workbook, 'pnl_expense', l_exp, m_exp FROM v
+  UNION ALL SELECT workbook, 'pnl_withdrawal', l_wd, m_wd FROM v
+  UNION ALL SELECT workbook, 'dim_clients_transactions', l_n, m_n FROM v
+)
+SELECT *, abs(ledger_value - mart_value)
+            <= 1e-9 * greatest(abs(ledger_value), abs(mart_value)) AS matches
+FROM l
+"""
