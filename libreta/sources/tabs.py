@@ -36,20 +36,6 @@ class TabSpec:
     amount_name: str              # staged amount column
     cells: tuple[str, ...] = field(default=())  # every text cell of the tab, in order
 
-    @property
-    def staged_columns(self) -> list[str]:
-        return ["workbook", "row_no", *[dst for _, dst in self.text], self.date_name,
-                self.amount_name]
-
-
-# Header text of each raw cell, where the lower-case ASCII name differs.
-HEADER_TEXT = {
-    "telefono": "Teléfono", "fecha_tattoo": "Fecha tattoo", "precio": "Precio ($)",
-    "sena": "Seña ($)", "metodo_de_pago": "Método de Pago",
-    "lugar_modalidad": "Lugar / Modalidad", "tipo_cliente": "Tipo Cliente",
-    "canal_adquisicion": "Canal Adquisición", "descripcion": "Descripción",
-    "categoria": "Categoría", "monto": "Monto ($)", "metodo": "Método",
-}
 
 TATTOOS = TabSpec(
     tab="tattoo_tab", sheet="Tatuajes", key="nombre", date="fecha_tattoo", amount="precio",

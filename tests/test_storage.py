@@ -121,3 +121,12 @@ def test_stream_restart_and_replay_equal_batch(spark, small, tmp_path):
                      spark_rows(jobs.cashflow_ledger(spark, small)))
     assert_same_rows(spark_rows(streams.stored_pnl(spark, root)),
                      spark_rows(jobs.build_monthly_pnl(spark, small)))
+
+
+def test_materialize_as_view_and_stored_table(spark, small, tmp_path):
+    fct = jobs.build_fct_revenue(spark, small)
+    lake.materialize(fct, "fct_revenue_view")
+    assert spark.table("fct_revenue_view").count() == fct.count()
+    stored = lake.materialize(fct, "fct_revenue_stored", kind="table", root=str(tmp_path))
+    assert stored.count() == fct.count()
+    assert lake.read_committed(spark, str(tmp_path), "fct_revenue_stored").count() == fct.count()
