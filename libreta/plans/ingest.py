@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from libreta.functions import NOT_WS, slugify
+from libreta.operators.joins import checked_broadcast
 
 CONFIG_MAX_ROWS = 1_000
 
@@ -167,7 +168,9 @@ def landed_rows(grid: DataFrame, audit: DataFrame,
 
     Returns the rows (workbook, row_no, cells map) and the distinct header
     names over all successful tabs of that sheet, the only thing that comes
-    back to the driver. Short rows are padded with ''.
+    back to the driver. Short rows are padded with ''. The good tabs (one
+    row per workbook) are broadcast when their count is within bounds, so a
+    workbook with a third of the rows is not shuffled into one task.
     """
     sheet = config.sheet
     good = (audit.filter((F.col("sheet") == sheet) & (F.col("status") == "success"))
@@ -175,7 +178,7 @@ def landed_rows(grid: DataFrame, audit: DataFrame,
     headers = sorted({h for r in good.select(F.explode("header").alias("h")).distinct().collect()
                       for h in [r["h"]]})
     rows = _data_rows(grid.filter(F.col("sheet") == sheet), [config])
-    joined = rows.join(good, "workbook")
+    joined = rows.join(checked_broadcast(good), "workbook")
     width = F.size("header")
     padded = F.concat("cells", F.array_repeat(F.lit(""), F.greatest(width - F.size("cells"),
                                                                      F.lit(0))))
