@@ -29,6 +29,7 @@ from libreta.plans import (
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake, snapshots
+from libreta.streaming import extract_stats as stream_stats
 from libreta.streaming import ledgers as streams
 from libreta.sources.tabs import (
     ALL_TABS, ART, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS, read_tab, read_table,
@@ -422,11 +423,18 @@ def sheet_edit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _each_tab(spark, tables_dir, audits.sheet_edit_audit)
 
 
-def stream_extract_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New, edited, cleared and repeated sheet rows per extract run (batch form)."""
+def extract_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, edited, cleared and repeated sheet rows per extract run, computed in batch."""
     return _each_tab(spark, tables_dir, audits.extract_stats)
 
 
+def stream_extract_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, edited, cleared and repeated sheet rows per extract run, kept by checkpointed streams."""
+    root = _fresh_root(spark, "extract-stats")
+    sources = {spec.tab: (tables_dir, f"{spec.tab}.parquet") for spec in ALL_TABS}
+    return stream_stats.run_extract_stats(spark, sources, root, f"{root}/_checkpoint")
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str, old_date: str = "2026-06-30",
                   new_date: str = AS_OF) -> DataFrame:
     """Sheet rows added, changed or removed between two daily snapshots."""

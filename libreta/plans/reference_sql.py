@@ -778,6 +778,8 @@ FROM (
 
 STREAM_EXTRACT_STATS_SQL = _union(_extract_stats)
 
+EXTRACT_STATS_SQL = STREAM_EXTRACT_STATS_SQL
+
 
 def _snapshot(t, cells, day):
     return f"""

@@ -130,3 +130,31 @@ def test_materialize_as_view_and_stored_table(spark, small, tmp_path):
     stored = lake.materialize(fct, "fct_revenue_stored", kind="table", root=str(tmp_path))
     assert stored.count() == fct.count()
     assert lake.read_committed(spark, str(tmp_path), "fct_revenue_stored").count() == fct.count()
+
+
+def test_extract_stats_stream_with_late_files_and_restart(spark, small, tmp_path):
+    import glob
+    import shutil
+    from libreta.streaming.extract_stats import run_extract_stats
+    staged = tmp_path / "staged"
+    for spec in ALL_TABS:
+        _split_by_year(spark, small, str(staged), spec)
+    arrivals = {spec.tab: tmp_path / "in" / spec.tab for spec in ALL_TABS}
+    for p in arrivals.values():
+        p.mkdir(parents=True)
+    files = sorted(glob.glob(str(staged / "*" / "*.parquet")), reverse=True)
+
+    def deliver(chunk):
+        for f in chunk:
+            folder = os.path.basename(os.path.dirname(f))
+            tab, year = folder.rsplit("-", 1)
+            shutil.copy(f, arrivals[tab] / f"{year}-{os.path.basename(f)}")
+
+    sources = {t: (str(p), "*.parquet") for t, p in arrivals.items()}
+    root, ck = str(tmp_path / "stats"), str(tmp_path / "ck")
+    half = len(files) // 2
+    deliver(files[:half])
+    run_extract_stats(spark, sources, root, ck, max_files_per_trigger=2)
+    deliver(files[half:])
+    streamed = run_extract_stats(spark, sources, root, ck, max_files_per_trigger=2)
+    assert_same_rows(spark_rows(streamed), spark_rows(jobs.extract_stats(spark, small)))
