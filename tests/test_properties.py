@@ -89,3 +89,21 @@ def test_pnl_by_line_sums_to_pnl(spark, small):
         *[F.sum(c).alias(c) for c in ("revenue_clp", "expense_clp", "withdrawal_clp")]).first()
     for c in ("revenue_clp", "expense_clp", "withdrawal_clp"):
         assert split[c] == pytest.approx(overall[c], rel=1e-12)
+
+
+def test_daily_calendar_is_gap_free_and_reconciles(spark, small):
+    cal = jobs.daily_revenue_calendar(spark, small)
+    per_pair = cal.groupBy("workbook", "business_line").agg(
+        F.count("*").alias("days"), F.min("day").alias("lo"), F.max("day").alias("hi"),
+        F.sum("n_transactions").alias("n"), F.sum("revenue_clp").alias("rev"))
+    dated = jobs.build_sales(spark, small).filter(F.col("transaction_date").isNotNull())
+    truth = dated.groupBy("workbook", "business_line").agg(
+        F.count("*").alias("n_true"), F.coalesce(F.sum("price_clp"), F.lit(0.0)).alias("rev_true"),
+        F.min("transaction_date").alias("lo_true"), F.max("transaction_date").alias("hi_true"))
+    rows = per_pair.join(truth, ["workbook", "business_line"], "full").collect()
+    assert rows
+    for r in rows:
+        assert r["days"] == (r["hi"] - r["lo"]).days + 1
+        assert (r["lo"], r["hi"], r["n"]) == (r["lo_true"], r["hi_true"], r["n_true"])
+        assert r["rev"] == pytest.approx(r["rev_true"], rel=1e-9)
+    assert cal.groupBy("workbook", "business_line", "day").count().filter("count > 1").count() == 0
