@@ -14,8 +14,11 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table; beyond the bound the frame is returned unchanged and Spark
-    plans a shuffle join (or AQE converts it at run time).
+    stored lookup table or a cached frame; beyond the bound the frame is
+    returned unchanged and Spark plans a shuffle join. Use it for stored
+    lookups only: for a small aggregate derived inside the same plan, the
+    count would recompute its lineage, and adaptive execution already
+    broadcasts such a side from its measured shuffle size at run time.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
