@@ -158,3 +158,16 @@ def test_extract_stats_stream_with_late_files_and_restart(spark, small, tmp_path
     deliver(files[half:])
     streamed = run_extract_stats(spark, sources, root, ck, max_files_per_trigger=2)
     assert_same_rows(spark_rows(streamed), spark_rows(jobs.extract_stats(spark, small)))
+
+
+def test_merge_on_read_compaction_keeps_latest_versions(spark, small, tmp_path):
+    from libreta.operators.merge import merge_by_day
+    from libreta.operators.versions import current_versions
+    from libreta.sources.tabs import TATTOOS
+    tab = read_tab(spark, small, TATTOOS)
+    root = str(tmp_path / "mor")
+    out = merge_by_day(spark, {"t": tab}, root, lambda _n, rows: rows, ["workbook", "row_no"],
+                       dt.date(2026, 7, 31), days_per_commit=150, compact_every=3)["t"]
+    kinds = [r["kind"] for r in spark.read.json(f"{root}/t/_commits").collect()]
+    assert "base" in kinds and "delta" in kinds
+    assert sorted(out.collect()) == sorted(current_versions(tab).collect())
