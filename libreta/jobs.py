@@ -43,27 +43,33 @@ MIN_VISITS = 5
 # ---------------------------------------------------------------- staging
 
 def _view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model to SQL under ``name`` and return it."""
     df.createOrReplaceTempView(name)
     return df
 
 
 def staged_tattoos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tattoo staging model as a plan, without registering a view."""
     return staging.stage_tattoos(read_tab(spark, tables_dir, TATTOOS))
 
 
 def staged_art(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The art staging model as a plan, without registering a view."""
     return staging.stage_art(read_tab(spark, tables_dir, ART))
 
 
 def staged_makeup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The makeup staging model as a plan, without registering a view."""
     return staging.stage_makeup(read_tab(spark, tables_dir, MAKEUP))
 
 
 def staged_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expense staging model as a plan, without registering a view."""
     return staging.stage_expenses(read_tab(spark, tables_dir, EXPENSES))
 
 
 def staged_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The withdrawal staging model as a plan, without registering a view."""
     return staging.stage_withdrawals(read_tab(spark, tables_dir, WITHDRAWALS))
 
 
@@ -95,11 +101,13 @@ def stage_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ledgers
 
 def build_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales ledger as a plan over the three sales tabs."""
     return ledgers.sales_ledger(staged_tattoos(spark, tables_dir), staged_art(spark, tables_dir),
                                 staged_makeup(spark, tables_dir))
 
 
 def build_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cash-outflow ledger as a plan over the two outflow tabs."""
     return ledgers.cashflow_ledger(staged_expenses(spark, tables_dir),
                                    staged_withdrawals(spark, tables_dir))
 
@@ -123,10 +131,12 @@ def ledger_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Store a mart as a committed table and return its read-back."""
     return lake.store_table(df, lake.lake_root(df.sparkSession, "marts"), name)
 
 
 def build_fct_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue mart as a plan, before it is stored."""
     return finance.fct_revenue(build_sales(spark, tables_dir))
 
 
@@ -136,6 +146,7 @@ def fct_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_dim_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client dimension as a plan, before it is stored."""
     return clients.dim_clients(build_sales(spark, tables_dir), staged_tattoos(spark, tables_dir))
 
 
@@ -145,6 +156,7 @@ def dim_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_monthly_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly P&L as a plan, before it is stored."""
     return finance.monthly_pnl(build_sales(spark, tables_dir), build_cashflow(spark, tables_dir))
 
 
