@@ -192,8 +192,11 @@ class SegmentField:
         return found[::-1]
 
     def slope(self, text: str, truth: list[Span], tokens: list,
-              segments: dict) -> tuple[dict[int, np.ndarray], np.ndarray, float]:
-        """Gradient of the negative log-likelihood, by the forward-backward recursions."""
+              segments: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Gradient of the negative log-likelihood, by the forward-backward recursions.
+
+        Returns the touched features, their slopes, the slopes of the steps, and the loss.
+        """
         scores = self.scores(segments)
         n, size = len(tokens), len(LABELS)
         forward, backward = (np.full((n + 1, size), -np.inf) for _ in range(2))
@@ -214,18 +217,18 @@ class SegmentField:
                 gain = np.logaddexp.reduce(self.steps[:, 1:] + (value[1:] + backward[last, 1:]), axis=1)
                 backward[first] = np.logaddexp(backward[first], gain)
         whole = np.logaddexp.reduce(forward[n])
-        weights: dict[int, np.ndarray] = {}
         steps = np.zeros_like(self.steps)
         for at in range(n):
             steps[:, 0] += np.exp(forward[at] + self.steps[:, 0] + backward[at + 1, 0] - whole)
-        for (first, last), value in scores.items():
-            ways = np.exp(forward[first][:, None] + self.steps[:, 1:] + value[1:]
-                          + backward[last, 1:] - whole)
-            steps[:, 1:] += ways
-            expected = np.append(0.0, ways.sum(0))
-            if expected.max() > 1e-6:
-                for f in segments[first, last]:
-                    weights[f] = weights.get(f, 0) + expected
+        rows, slopes = [], []
+        if scores:
+            first, last = np.array(list(scores)).T
+            value = np.array(list(scores.values()))[:, 1:] + backward[last, 1:] - whole
+            ways = np.exp(forward[first][:, :, None] + self.steps[:, 1:] + value[:, None])
+            steps[:, 1:] += ways.sum(0)
+            rows = [f for features in segments.values() for f in features]
+            expected = np.pad(ways.sum(1), ((0, 0), (1, 0)))
+            slopes = list(np.repeat(expected, [len(x) for x in segments.values()], axis=0))
         starts, ends = {t[0]: k for k, t in enumerate(tokens)}, {t[1]: k + 1 for k, t in enumerate(tokens)}
         at, before, score = 0, 0, 0.0
         for kind, begin, end in [*truth, ("", len(text), len(text))]:
@@ -238,10 +241,13 @@ class SegmentField:
                 k = LABELS.index(kind)
                 steps[before, k] -= 1
                 score += self.steps[before, k] + scores[first, ends[end]][k]
-                for f in segments[first, ends[end]]:
-                    weights[f] = weights.get(f, 0) - np.eye(size)[k]
+                rows += segments[first, ends[end]]
+                slopes += [-np.eye(size)[k]] * len(segments[first, ends[end]])
                 at, before = ends[end], k
-        return weights, steps, float(whole - score)
+        touched, place = np.unique(np.array(rows, np.int64), return_inverse=True)
+        weights = np.zeros((len(touched), size))
+        np.add.at(weights, place, np.array(slopes).reshape(-1, size))
+        return touched, weights, steps, float(whole - score)
 
 
 def stretches(text: str) -> Iterator[tuple[int, str]]:
@@ -323,10 +329,9 @@ def train(texts: list[str], epochs: int = 3, rate: float = 0.2, seed: int = 3) -
     for _ in range(epochs):
         rng.shuffle(cases)
         for case in cases:
-            weights, steps, _ = field.slope(*case)
-            for f, slope in weights.items():
-                squares[f] += slope ** 2
-                field.weights[f] -= rate * slope / np.sqrt(squares[f])
+            touched, slope, steps, _ = field.slope(*case)
+            squares[touched] += slope ** 2
+            field.weights[touched] -= rate * slope / np.sqrt(squares[touched])
             step_squares += steps ** 2
             field.steps -= rate * steps / np.sqrt(step_squares)
     return field

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from libreta.llm import byte_bpe, personal_data, quality, toxicity
+from libreta.llm import byte_bpe, minhash, personal_data, quality, toxicity
 from libreta.llm.labels import in_fold
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -66,3 +66,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in personal_data.KINDS),
                         F.sha2(joined(exact).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document is in, and whether it stands for the group."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return minhash.near_duplicates(documents, words=4, percent=80).select(
+        "doc_id", "n_shingles", "component_id", "kept")
