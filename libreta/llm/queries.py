@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from libreta.llm import byte_bpe, minhash, personal_data, quality, toxicity
+from libreta.llm import byte_bpe, decontaminate, minhash, neighbours, personal_data, quality, toxicity
 from libreta.llm.labels import in_fold
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -73,3 +73,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return minhash.near_duplicates(documents, words=4, percent=80).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    return neighbours.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, also with other numbers, names or units."""
+    return decontaminate.find_leaks(_table(spark, tables_dir, "documents"),
+                                    _table(spark, tables_dir, "benchmark"))
