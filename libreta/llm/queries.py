@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from libreta.llm import byte_bpe, decontaminate, minhash, neighbours, personal_data, quality, toxicity
-from libreta.llm.labels import in_fold
+from libreta.llm import byte_bpe, decontaminate, language_model, main_text, minhash, neighbours, personal_data, quality, toxicity
+from libreta.llm.labels import fold_of, in_fold
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -84,3 +84,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, also with other numbers, names or units."""
     return decontaminate.find_leaks(_table(spark, tables_dir, "documents"),
                                     _table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = main_text.main_text(_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of the rows outside one seventh."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold_of("doc_id", 7) == 2, F.lit(False))
+    model, counts = language_model.fit(documents.where(~held_out))
+    return language_model.score(documents, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
