@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from libreta.llm import byte_bpe, decontaminate, language_model, main_text, minhash, neighbours, personal_data, quality, toxicity
+from libreta.llm import (byte_bpe, decontaminate, language_model, main_text, minhash, neighbours, passages,
+                         personal_data, quality, toxicity)
 from libreta.llm.labels import fold_of, in_fold
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -100,3 +101,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(documents, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when passages of 50 bytes stay in their first document only."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeats(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
