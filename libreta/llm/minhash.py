@@ -126,13 +126,15 @@ def _alike(left: str, right: str, percent: int) -> Column:
     """
     share = (1 - percent / 100) * 15 / 16
     most = COORDINATES * share + 5 * (COORDINATES * share * (1 - share)) ** 0.5
-    differing = []
-    for k in range(COORDINATES // 16):
-        x = F.get(left, F.lit(k)).bitwiseXOR(F.get(right, F.lit(k)))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        differing.append(F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111))))
-    return sum(differing[1:], differing[0]) <= most
+
+    def differing(a: Column, b: Column) -> Column:
+        x = a.bitwiseXOR(b)
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseOR(
+            F.shiftrightunsigned(x, 2)).bitwiseOR(F.shiftrightunsigned(x, 3))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+    # a loop over the numbers: written out, the join's condition is too long for the JIT compiler
+    return F.aggregate(F.zip_with(left, right, differing), F.lit(0), lambda total, n: total + n) <= most
 
 
 def _signatures(words: int):
@@ -204,17 +206,21 @@ def _remaining_links(placed: DataFrame, percent: int) -> DataFrame:
     """Links between texts that share a band and are in different groups.
 
     Everything is decided inside the join, from the cheapest condition to the full sets, and
-    each pair only in the first band that it shares; so only links come out of the join.
+    each pair only in the first band that it shares; so only links come out of the join. One
+    text of each pair is outside the band's largest group, so that group isn't compared with itself.
     """
-    mixed = stored(placed.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b"))
-                   .where("a <> b").select("band"))
+    mixed = stored(placed.groupBy("band", "group").agg(F.count("*").alias("size"))
+                   .groupBy("band").agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("groups"))
+                   .where("groups > 1").select("band", F.col("most.group").alias("largest")))
     spark = placed.sparkSession  # few bytes but many comparisons: small partitions stay apart
     tasks = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    left = placed.join(mixed, "band").repartition(tasks, "band")
-    right = left.select("band", F.struct("text_key", "n", "digest", "bands", "set", "group").alias("p"))
+    right = placed.join(mixed, "band").repartition(tasks, "band")
+    left = right.where("group <> largest")
+    right = right.select("band", F.struct("text_key", "n", "digest", "bands", "set", "group", "largest").alias("p"))
     common = F.size(F.array_intersect("set", "p.set"))
     return left.join(right, "band").where(
-        (F.col("text_key") < F.col("p.text_key")) & (F.col("group") != F.col("p.group"))
+        (F.col("group") != F.col("p.group"))
+        & ((F.col("text_key") < F.col("p.text_key")) | (F.col("p.group") == F.col("p.largest")))
         & (F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent)
         & _alike("digest", "p.digest", percent)
         & (F.get(F.array_intersect("bands", "p.bands"), F.lit(0)) == F.col("band"))
