@@ -96,7 +96,7 @@ def sketch(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
             place = np.full(len(drawn), turn - COORDINATES)
         value = np.uint64(turn) << np.uint64(55) | drawn >> np.uint64(9)
         np.minimum.at(out, text * COORDINATES + place, value)
-        open_texts = (out.reshape(count, -1) == np.iinfo(np.uint64).max).any(axis=1)
+        open_texts = (out.reshape(count, COORDINATES) == np.iinfo(np.uint64).max).any(axis=1)
         left = open_texts[text]
         if not left.any():
             break
@@ -106,7 +106,7 @@ def sketch(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 def bands(sketches: np.ndarray) -> np.ndarray:
     """One key for each run of ``ROWS`` coordinates; keys of different bands differ."""
-    grid = sketches.reshape(len(sketches), -1, ROWS)
+    grid = sketches.reshape(len(sketches), COORDINATES // ROWS, ROWS)
     keys = np.broadcast_to(np.arange(1, grid.shape[1] + 1, dtype=np.uint64), grid.shape[:2])
     for k in range(ROWS):
         keys = mix(keys * np.uint64(0x9FB21C651E98DF25) + grid[:, :, k])
@@ -115,7 +115,7 @@ def bands(sketches: np.ndarray) -> np.ndarray:
 
 def digests(sketches: np.ndarray) -> np.ndarray:
     """Four bits of each coordinate, sixteen coordinates in a number."""
-    bits = (sketches & np.uint64(15)).reshape(len(sketches), -1, 16)
+    bits = (sketches & np.uint64(15)).reshape(len(sketches), COORDINATES // 16, 16)
     return np.bitwise_or.reduce(bits << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
 
 
