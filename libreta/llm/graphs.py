@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from libreta.session import checkpoint_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute once and keep the rows in the shared checkpoint folder, safe from lost executors."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """Compute once and keep the rows in the shared checkpoint folder, safe from lost executors.
+
+    The rows are a Parquet table of their own, so plans that build on it start afresh.
+    """
+    folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
