@@ -90,7 +90,7 @@ def _cut(length: int, block: int, blocks: int, buckets: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, done = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(), 0
-            for part in slices(batch.column(2), 8 << 20):
+            for part in slices(batch.column(2)):
                 data, offsets = text_bytes(part)
                 text, first, last, anchor = stretches(data, offsets, length)
                 place = mix(anchor.view(np.uint64)) % np.uint64(blocks * buckets)
