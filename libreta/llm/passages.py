@@ -36,6 +36,7 @@ from libreta.llm.graphs import stored
 
 ANCHOR = 24
 BUCKETS_A_PARTITION = 4
+SORTED_AT_ONCE = 10_000
 NO_ID = 2**63 - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -128,10 +129,14 @@ def _sort(length: int):
         heads = np.flatnonzero(np.diff(anchor[order], prepend=anchor[order[0]] - 1))
         counts = np.diff(np.append(heads, len(order)))
         several = ids[order][heads] != ids[order][heads + counts - 1]
-        shared = np.sort(order[np.repeat(several, counts)])
+        common = order[np.repeat(several, counts)]
         begins = np.cumsum(sizes) - sizes
-        out = [np.zeros(0, np.int64)] * 3
-        if len(shared):
+        edges = np.append(np.flatnonzero(np.diff(anchor[common])) + 1, len(common))
+        out, done = [[np.zeros(0, np.int64)] * 3], 0
+        while done < len(common):  # anchors stay whole, and equal strings have one anchor
+            end = int(edges[max(np.searchsorted(edges, done + SORTED_AT_ONCE, "right") - 1,
+                                np.searchsorted(edges, done, "right"))])
+            shared, done = common[done:end], end
             at = np.arange(sizes[shared].sum()) + np.repeat(
                 begins[shared] - np.cumsum(sizes[shared]) + sizes[shared], sizes[shared])
             inner = np.cumsum(sizes[shared]) - sizes[shared]
@@ -147,8 +152,9 @@ def _sort(length: int):
             if len(gone):
                 new = np.concatenate([[True], (np.diff(owner[gone]) != 0) | (np.diff(step[gone]) != 1)])
                 a, b = gone[new], gone[np.append(np.flatnonzero(new)[1:], len(gone)) - 1]
-                out = [keys[shared][owner[a]], start[shared][owner[a]] + step[a],
-                       start[shared][owner[b]] + step[b] + length]
+                out.append([keys[shared][owner[a]], start[shared][owner[a]] + step[a],
+                            start[shared][owner[b]] + step[b] + length])
+        out = [np.concatenate(column) for column in zip(*out)]
         return pa.table({"_key": pa.array(out[0], pa.int64()), "a": pa.array(out[1], pa.int64()),
                          "b": pa.array(out[2], pa.int64())})
 
