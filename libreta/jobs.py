@@ -16,6 +16,7 @@ arguments with the defaults of the nightly run, never the clock.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -458,17 +459,17 @@ def snapshot_tabs_daily(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
                         keep_days: int = 3, root: str | None = None) -> DataFrame:
     """Write the retained days' full snapshots of every tab and report the readable ones.
 
-    Each run date gets its own committed snapshot (all five tabs, partitioned
-    by tab); the report reads back through the retention window.
+    Each run date gets its own committed snapshot (all five tabs with all their
+    cells, partitioned by tab, so any model can be rebuilt as of that day); the report reads back through the retention window.
     """
     root = root or f"{lake.lake_root(spark, 'snapshots')}/{lake.new_version()}"
     end = dt.date.fromisoformat(as_of)
     for back in range(keep_days - 1, -1, -1):
         day = end - dt.timedelta(days=back)
         frames = [audits.snapshot(read_tab(spark, tables_dir, spec), spec, day)
-                  .select(F.lit(spec.tab).alias("tab"), "workbook", "row_no")
-                  for spec in ALL_TABS]
-        snapshots.write_snapshot(union_all(frames), root, day, partition_by=["tab"])
+                  .withColumn("tab", F.lit(spec.tab)) for spec in ALL_TABS]
+        full = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        snapshots.write_snapshot(full, root, day, partition_by=["tab"])
     stored = snapshots.read_snapshots(spark, root, as_of, keep_days)
     return (stored.groupBy("tab", "run_date", "workbook")
             .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -32,18 +32,15 @@ def with_year_month(df: DataFrame, date_col: str = "transaction_date") -> DataFr
     return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))
 
 
-def write_partitioned(df: DataFrame, root: str, name: str, files_per_month: int = 4,
+def write_partitioned(df: DataFrame, root: str, name: str,
                       date_col: str = "transaction_date") -> str:
     """Store ``df`` partitioned by year and month of ``date_col``; returns the version.
 
-    Rows are first spread over ``files_per_month`` hash buckets per month,
-    so one busy month is written by several tasks instead of one, and each
-    month folder holds a bounded number of files. Undated rows land in the
-    NULL partition.
+    Rows are rebalanced by month: adaptive execution splits a month that is
+    larger than a task should write and joins small ones, so tasks and files
+    follow the data's size. Undated rows land in the NULL partition.
     """
-    dated = with_year_month(df, date_col)
-    bucket = F.pmod(F.xxhash64(*df.columns[:3]), F.lit(files_per_month))
-    spread = dated.repartition("year", "month", bucket)
+    spread = with_year_month(df, date_col).hint("rebalance", "year", "month")
     return lake.write_version(spread, root, name, partition_by=["year", "month"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from libreta import jobs
 from libreta.functions import email_key, instagram_key, phone_key, rut_key
+from libreta.plans import people
 
 
 def test_distinct_clients_estimate_within_bound(spark, medium):
@@ -91,3 +92,10 @@ def test_identity_resolution_matches_union_find(spark, small):
     for n in names:
         assert got[n] == find(n)[1]
     assert set(got) == names
+
+
+def test_a_long_chain_of_shared_contacts_is_one_person(spark):
+    names = spark.createDataFrame([("w", f"n{k:03d}") for k in range(200)], "workbook string, client_name string")
+    edges = spark.createDataFrame([("w", f"n{k:03d}", f"c{j}") for k in range(200) for j in (k, k + 1)],
+                                  "workbook string, client_name string, contact string")
+    assert people.connected_names(spark, names, edges).select("label").distinct().count() == 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from libreta import jobs
-from libreta.plans import audits, pipeline
+from libreta.plans import audits, pipeline, staging
 from libreta.sources import lake, snapshots
 from libreta.sources.tabs import ALL_TABS, read_tab
 from libreta.streaming import ledgers as streams
@@ -171,3 +171,14 @@ def test_merge_on_read_compaction_keeps_latest_versions(spark, small, tmp_path):
     kinds = [r["kind"] for r in spark.read.json(f"{root}/t/_commits").collect()]
     assert "base" in kinds and "delta" in kinds
     assert sorted(out.collect()) == sorted(current_versions(tab).collect())
+
+
+def test_stored_snapshot_rebuilds_a_staged_tab(spark, small, tmp_path):
+    day = dt.date(2026, 7, 30)
+    jobs.snapshot_tabs_daily(spark, small, root=str(tmp_path / "days")).count()
+    kept = (snapshots.read_snapshots(spark, str(tmp_path / "days"), "2026-07-31", 3)
+            .where(F.col("run_date").cast("date") == F.lit(day)).where("tab = 'tattoo_tab'"))
+    versions = spark.read.parquet(f"{small}/tattoo_tab.parquet").where(
+        F.col("extracted_at") < F.lit("2026-07-31").cast("timestamp"))
+    rebuilt, expected = staging.stage_tattoos(kept), staging.stage_tattoos(versions)
+    assert rebuilt.exceptAll(expected).count() == 0 and expected.exceptAll(rebuilt).count() == 0
