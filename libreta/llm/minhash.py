@@ -12,12 +12,12 @@ whatever links connect.
    only, and the share of equal coordinates is concentrated around the similarity.
 2. **Banding.** ``ROWS`` coordinates make one band key. Two sets at 80 percent miss all
    ``COORDINATES / ROWS`` bands with a probability of about 5e-8.
-3. **Verification.** Within a band, each text is compared with one pivot instead of all
-   others: the text with the most band mates, which is the original among edited copies.
-   Texts that verified links connect are one group. A second pass draws other pivots for
-   texts outside their pivot's group. At last, all texts that share a band but are still in
-   different groups are compared with each other. So a group of many copies costs about one
-   comparison a copy, and no link that could join two groups is missed.
+3. **Verification.** Within a band, each text is compared with two pivots instead of all
+   others: the text with the most band mates, which is the original among edited copies, and
+   one drawn by a hash that all bands share. Texts that verified links connect are one group.
+   Then all texts that share a band but are still in different groups are compared with each
+   other. So a group of many copies costs a few comparisons a copy, and no link that could
+   join two groups is missed.
 
    A comparison first looks at the sizes and at four bits of each coordinate, which rules
    out sets further than five standard deviations from the wanted similarity. What is left
@@ -203,7 +203,7 @@ def _sets(words: int):
 
 
 def _remaining_links(placed: DataFrame, percent: int) -> DataFrame:
-    """Links between texts that share a band and are in different groups.
+    """Pairs of groups that a link joins, between texts that share a band.
 
     Everything is decided inside the join, from the cheapest condition to the full sets, and
     each pair only in the first band that it shares; so only links come out of the join. One
@@ -225,25 +225,29 @@ def _remaining_links(placed: DataFrame, percent: int) -> DataFrame:
         & _alike("digest", "p.digest", percent)
         & (F.get(F.array_intersect("bands", "p.bands"), F.lit(0)) == F.col("band"))
         & (common * (100 + percent) >= (F.col("n") + F.col("p.n")) * percent)
-    ).select(F.col("text_key").alias("left"), F.col("p.text_key").alias("right"))
+    ).select(F.col("group").alias("left"), F.col("p.group").alias("right")).distinct()
 
 
-def _pivot_pairs(placed: DataFrame, order: Column, percent: int) -> DataFrame:
-    """Each text with the pivot of each of its bands, where the two are in different groups."""
-    pivots = stored(placed.groupBy("band").agg(
-        F.min(F.struct(order.alias("o"), "text_key", "n", "digest", "group")).alias("p"),
-        F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("band", "p"))
-    return _candidates(placed.join(pivots, "band").where("group <> p.group"), percent)
+def _pivot_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of a text and a pivot of one of its bands whose sizes and sketches allow a link."""
+    def pivot(order: Column) -> Column:
+        return F.min(F.struct(order.alias("o"), "text_key", "n", "digest"))
 
-
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of texts whose sizes and sketches allow a link."""
+    pivots = placed.groupBy("band").agg(F.array(pivot(-F.col("mates")), pivot(F.xxhash64("text_key"))).alias("pivots"))
+    pairs = placed.join(pivots, "band").withColumn("p", F.explode(F.array_distinct("pivots")))
     sizes = F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent
-    return pairs.where(sizes & _alike("digest", "p.digest", percent)).select(
+    return pairs.where((F.col("text_key") != F.col("p.text_key")) & sizes & _alike("digest", "p.digest", percent)).select(
         F.least("text_key", "p.text_key").alias("left"),
         F.greatest("text_key", "p.text_key").alias("right")).distinct()
 
 
+def _regrouped(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts with their groups joined along links between groups."""
+    joined = connected_components(links).withColumnRenamed("node", "group")
+    return stored(texts.join(joined, "group", "left")
+                  .withColumn("group", F.coalesce("component", "group")).drop("component"))
+
+
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, text_key, component_key`` of every row.
@@ -270,22 +274,14 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
                     .dropDuplicates(["text_key"]).select("text_key", "text"))
     first = bodies.select(F.col("text_key").alias("left"), F.col("text").alias("a"))
     second = bodies.select(F.col("text_key").alias("right"), F.col("text").alias("b"))
-    groups, links = involved.withColumn("group", F.col("text_key")), None
-    for order in (-F.col("mates"), F.xxhash64("text_key", "band"), None):
-        placed = members.select("band", "text_key").join(groups, "text_key")
-        if order is not None:
-            pairs = stored(_pivot_pairs(placed, order, percent))
-            found = (pairs.join(first, "left").join(second, "right")
-                     .where(_overlaps(words, percent)("a", "b")).select("left", "right"))
-        else:
-            full = bodies.select("text_key", _sets(words)("text").alias("set"))
-            own = texts.select("text_key", "bands")
-            found = _remaining_links(placed.join(own, "text_key").join(full, "text_key"), percent)
-        found = stored(found)
-        links = found if links is None else links.unionByName(found)
-        joined = connected_components(links)
-        groups = stored(involved.join(joined.withColumnRenamed("node", "text_key"), "text_key", "left")
-                        .withColumn("group", F.coalesce("component", "text_key")).drop("component"))
+    pairs = stored(_pivot_pairs(members.select("band", "text_key").join(involved, "text_key"), percent))
+    found = (pairs.join(first, "left").join(second, "right")
+             .where(_overlaps(words, percent)("a", "b")).select("left", "right"))
+    groups = _regrouped(involved.withColumn("group", F.col("text_key")), found)
+    full = bodies.select("text_key", _sets(words)("text").alias("set"))
+    placed = (members.select("band", "text_key").join(groups, "text_key")
+              .join(texts.select("text_key", "bands"), "text_key").join(full, "text_key"))
+    groups = _regrouped(groups, _remaining_links(placed, percent))
     named = texts.select("text_key", "first_id").join(groups.select("text_key", "group"), "text_key", "left").withColumn(
         "group", F.coalesce("group", "text_key"))
     heads = stored(named.groupBy("group").agg(F.min(F.struct(
