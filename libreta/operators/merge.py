@@ -40,15 +40,18 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, key: Sequence[str],
     return current_versions(both, key, order)
 
 
-def _records(spark: SparkSession, root: str, name: str) -> list[dict]:
-    """The table's commit records in commit order (one small row per commit)."""
-    schema = f"version string, committed_at string, {THROUGH_DAY} string, {KIND} string"
+def _records(spark: SparkSession, root: str, name: str, before_epoch: int | None = None) -> list[dict]:
+    """The table's commit records in commit order (one small row per commit).
+
+    ``before_epoch`` leaves out what a stream committed in that micro-batch or later.
+    """
+    schema = f"version string, committed_at string, epoch string, {THROUGH_DAY} string, {KIND} string"
     try:
         log = spark.read.schema(schema).json(f"{lake.table_path(root, name)}/{lake.COMMITS}")
         rows = log.orderBy("version").collect()
     except AnalysisException:  # nothing committed yet
         return []
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in rows if before_epoch is None or int(r["epoch"]) < before_epoch]
 
 
 def committed_day(spark: SparkSession, root: str, name: str) -> dt.date | None:
@@ -66,9 +69,9 @@ def _live_versions(records: list[dict]) -> tuple[list[str], int]:
 
 
 def read_latest(spark: SparkSession, root: str, name: str, key: Sequence[str],
-                order: str = "extracted_at") -> DataFrame | None:
+                order: str = "extracted_at", before_epoch: int | None = None) -> DataFrame | None:
     """The latest version of every key stored in ``name``, or None before any commit."""
-    versions, _ = _live_versions(_records(spark, root, name))
+    versions, _ = _live_versions(_records(spark, root, name, before_epoch))
     if not versions:
         return None
     base = lake.table_path(root, name)
@@ -82,6 +85,14 @@ def extract_days(source: DataFrame, order: str = "extracted_at") -> list[dt.date
     return [r["d"] for r in days]
 
 
+def extracted_between(source: DataFrame, first: dt.date, last: dt.date,
+                      order: str = "extracted_at") -> DataFrame:
+    """Rows extracted on the UTC days ``first`` to ``last``; plain bounds, so scans can skip the rest."""
+    begin, end = (F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+                  for day in (first, last + dt.timedelta(days=1)))
+    return source.filter((F.col(order) >= begin) & (F.col(order) < end))
+
+
 def chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
     return [days[i:i + size] for i in range(0, len(days), size)]
 
@@ -105,8 +116,7 @@ def merge_by_day(spark: SparkSession, sources: dict[str, DataFrame], root: str,
                    if d <= until and (done is None or d > done)]
         for group in chunks(pending, max(1, days_per_commit)):
             lo, hi = group[0], group[-1]
-            day = utc_date(order)
-            batch = to_state(name, source.filter((day >= F.lit(lo)) & (day <= F.lit(hi))))
+            batch = to_state(name, extracted_between(source, lo, hi, order))
             lake.write_version(batch, root, name, extra={THROUGH_DAY: hi.isoformat(),
                                                           KIND: "delta"})
             _, deltas = _live_versions(_records(spark, root, name))

@@ -186,10 +186,23 @@ def landed_rows(grid: DataFrame, audit: DataFrame,
     return joined.select("workbook", "row_no", as_map.alias("cells")), headers
 
 
+OWN_COLUMNS = ("workbook", "row_no", "landing")
+
+
 def raw_table(rows: DataFrame, headers: list[str]) -> DataFrame:
-    """One column per verbatim header, plus workbook and the sheet row number."""
-    return rows.select("workbook", "row_no",
-                       *[F.col("cells").getItem(h).alias(h) for h in headers])
+    """One column per header, plus workbook and the sheet row number.
+
+    Column names ignore case, so headers of different workbooks that differ in case only share
+    the column of the first spelling (no tab has both). A header named like one of our own
+    columns gets `` (tab)`` added.
+    """
+    spellings: dict[str, list[str]] = {}
+    for h in headers:
+        spellings.setdefault(h.lower(), []).append(h)
+    return rows.select("workbook", "row_no", *[
+        F.coalesce(*[F.col("cells").getItem(h) for h in same])
+        .alias(f"{same[0]} (tab)" if name in OWN_COLUMNS else same[0])
+        for name, same in spellings.items()])
 
 
 def audit_output(audit: DataFrame) -> DataFrame:

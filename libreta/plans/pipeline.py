@@ -9,6 +9,7 @@ complete version.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from libreta.plans.ledgers import CASHFLOW_SCHEMA, SALES_SCHEMA
 from libreta.sources import lake
 from libreta.sources.tabs import ART, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS
 
+MANIFEST = "_manifest"
 MARKER = "last_updated.txt"
 
 
@@ -125,19 +127,17 @@ def merge_tattoo_extracts(spark: SparkSession, tattoo_tab: DataFrame, root: str,
 # ---------------------------------------------------------------- serving
 
 def publish_serving(marts: dict[str, DataFrame], serving_root: str, run_ts: str) -> None:
-    """Write every mart under ``<serving>/<run_ts>/<mart>/``, then move the marker.
+    """Write every mart under ``<serving>/<run_ts>/<mart>/``, then show them to readers at once.
 
-    The marker ``<serving>/last_updated.txt`` is an append-only text log of
-    published ``run_ts`` values, appended only after every mart is
-    committed; readers follow its newest value. A publish that fails part
-    way never reaches the marker, so readers stay on the previous version.
+    A manifest names the version of each mart and is committed after all of them are written;
+    then the text file ``<serving>/last_updated.txt`` gets ``run_ts``. Readers follow both, so a
+    publish that fails part way changes nothing for them, also when it repeats a ``run_ts``.
     """
     base = f"{serving_root.rstrip('/')}/{run_ts}"
-    for name, df in marts.items():
-        lake.write_version(df, base, name)
+    versions = {name: lake.write_version(df, base, name) for name, df in marts.items()}
     spark = next(iter(marts.values())).sparkSession
-    (spark.createDataFrame([(run_ts,)], "value string").coalesce(1)
-     .write.mode("append").text(f"{serving_root.rstrip('/')}/{MARKER}"))
+    lake.append_commit(spark, base, MANIFEST, lake.new_version(), {"marts": json.dumps(versions)})
+    lake.write_text_file(spark, f"{serving_root.rstrip('/')}/{MARKER}", run_ts)
 
 
 def serving_run_ts(spark: SparkSession, serving_root: str) -> str | None:
@@ -155,7 +155,9 @@ def read_serving(spark: SparkSession, serving_root: str, mart: str) -> DataFrame
     run_ts = serving_run_ts(spark, serving_root)
     if run_ts is None:
         raise FileNotFoundError(f"nothing published under {serving_root}")
-    return lake.read_committed(spark, f"{serving_root.rstrip('/')}/{run_ts}", mart)
+    base = f"{serving_root.rstrip('/')}/{run_ts}"
+    versions = json.loads(lake.latest_commit(spark, base, MANIFEST, ("marts",))["marts"])
+    return lake.read_version(spark, base, mart, versions[mart])
 
 
 def serving_summary(spark: SparkSession, serving_root: str, marts: list[str]) -> DataFrame:

@@ -43,8 +43,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _append_commit(spark: SparkSession, root: str, name: str, version: str,
-                   extra: dict | None = None) -> None:
+def append_commit(spark: SparkSession, root: str, name: str, version: str,
+                  extra: dict | None = None) -> None:
+    """Add a record to the commit log of ``name``; what it names becomes visible to readers."""
     record = {"version": version, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
     record.update(extra or {})
     cols = sorted(record)
@@ -64,16 +65,21 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_path(root, name)}/v={version}")
-    _append_commit(df.sparkSession, root, name, version, extra)
+    append_commit(df.sparkSession, root, name, version, extra)
     return version
 
 
 def latest_commit(spark: SparkSession, root: str, name: str,
-                  fields: tuple[str, ...] = ()) -> dict | None:
-    """The newest commit record of ``name`` (version plus ``fields``), or None."""
-    schema = ", ".join(f"{f} string" for f in ("version", "committed_at", *fields))
+                  fields: tuple[str, ...] = (), before_epoch: int | None = None) -> dict | None:
+    """The newest commit record of ``name`` (version plus ``fields``), or None.
+
+    ``before_epoch`` leaves out what a stream committed in that micro-batch or later.
+    """
+    schema = ", ".join(f"{f} string" for f in dict.fromkeys(("version", "committed_at", "epoch", *fields)))
     try:
         log = spark.read.schema(schema).json(f"{table_path(root, name)}/{COMMITS}")
+        if before_epoch is not None:
+            log = log.filter(F.col("epoch").cast("bigint") < before_epoch)
         rows = log.orderBy(F.col("version").desc()).limit(1).collect()
     except AnalysisException:  # no commit log yet
         return None
@@ -105,6 +111,20 @@ def store_table(df: DataFrame, root: str, name: str,
     return read_version(df.sparkSession, root, name, version)
 
 
+def write_text_file(spark: SparkSession, path: str, value: str) -> None:
+    """Write one plain text file in a single step: readers see the old content or the new."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = jvm.org.apache.hadoop.fs
+    target, fresh = files.Path(path), files.Path(f"{path}.{uuid.uuid4().hex}")
+    out = target.getFileSystem(conf).create(fresh, False)
+    out.write(bytearray(value.encode()))
+    out.close()
+    overwrite = spark.sparkContext._gateway.new_array(getattr(files, "Options$Rename"), 1)
+    overwrite[0] = getattr(files, "Options$Rename").OVERWRITE
+    files.FileContext.getFileContext(files.Path(path).getFileSystem(conf).getUri(), conf).rename(
+        fresh, target, overwrite)
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None) -> DataFrame:
     """Expose a model to SQL: a temp view, or a stored table registered as a view."""
     if kind == "table":

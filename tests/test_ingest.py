@@ -97,3 +97,17 @@ def test_slug_collisions(spark, configs):
     assert slugs["💸 Gastos"] == ("gastos", True)
     assert slugs["💸"] == ("", True)
     assert slugs["Arte"] == ("arte", False)
+
+
+def test_headers_that_differ_in_case_land_together(spark, configs, tmp_path):
+    # made-up tabs whose extra headers differ in case or are named like our own columns
+    def tab(extra: str) -> list[list[str]]:
+        return [["t"], [""], ["Nombre", "Fecha", "Precio ($)", extra], ["Ana", "1/1/2024", "5", extra.upper()]]
+
+    grid = make_grid(spark, {(f"w{i}", "Arte"): tab(extra) for i, extra in enumerate(("Instagram", "instagram", "Workbook"))})
+    raw = str(tmp_path / "raw")
+    audit = ingest.land_sheet_exports(spark, grid, configs, raw)
+    assert {r["status"] for r in audit.collect()} == {"success"}
+    rows = {r["workbook"]: r for r in read_landed(spark, f"{raw}/arte").collect()}
+    assert rows["w0"]["Instagram"] == rows["w1"]["Instagram"] == "INSTAGRAM"
+    assert rows["w2"]["Workbook (tab)"] == "WORKBOOK"

@@ -36,14 +36,31 @@ def test_churn_auc_on_held_out_workbooks(spark, tables_root):
     tables = os.path.join(tables_root, "sf0.1")
     feats = models.churn_features(jobs.build_sales(spark, tables), jobs.CHURN_CUTOFF,
                                   jobs.CHURN_HORIZON)
-    feats = feats.withColumn("_part", F.pmod(F.xxhash64("workbook"), F.lit(5))).cache()
+    feats = feats.withColumn("_part", F.pmod(F.xxhash64("workbook"), F.lit(3))).cache()
     test = feats.filter("_part = 0")
-    assert test.count() >= 0.2 * feats.count() * 0.5
+    assert test.count() >= 0.2 * feats.count()
     model = models.fit_churn_model(feats.filter("_part != 0"))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc >= 0.62
 
 
+def test_churn_scores_rank_later_returns(spark, tables_root):
+    sales = jobs.build_sales(spark, os.path.join(tables_root, "sf0.01"))
+    scores = models.churn_model(sales, jobs.CHURN_CUTOFF, jobs.CHURN_HORIZON)
+    labels = models.churn_features(sales, jobs.CHURN_CUTOFF, jobs.CHURN_HORIZON).select("workbook", "client_name", "label")
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_return").evaluate(
+        scores.join(labels, ["workbook", "client_name"]))
+    assert auc >= 0.62
+
+
+def test_churn_works_for_one_workbook_and_for_new_ones(spark, small):
+    sales = jobs.build_sales(spark, small)
+    one = sales.filter(F.col("workbook") == sales.filter("transaction_date < '2025-01-01'").first()["workbook"])
+    assert models.churn_model(one, jobs.CHURN_CUTOFF, jobs.CHURN_HORIZON).count() > 0
+    new = one.filter("transaction_date >= '2025-10-01'")
+    assert {r[0] for r in models.churn_model(new, jobs.CHURN_CUTOFF, jobs.CHURN_HORIZON).select("p_return").collect()} <= {0.5}
+
+
 def test_churn_scores_are_probabilities(spark, small):
     scores = jobs.churn_model(spark, small)
     stats = scores.agg(F.min("p_return"), F.max("p_return"), F.count("*")).first()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from libreta import jobs
 from libreta.plans import audits, pipeline, staging
 from libreta.sources import lake, snapshots
-from libreta.sources.tabs import ALL_TABS, read_tab
+from libreta.sources.tabs import ALL_TABS, TATTOOS, read_tab
 from libreta.streaming import ledgers as streams
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -76,6 +76,62 @@ def test_failed_publish_keeps_previous_version(spark, small, tmp_path):
         good["fct_revenue"].count()
 
 
+def test_failed_repeat_of_a_publish_changes_no_mart(spark, tmp_path):
+    root, run_ts = str(tmp_path / "serving"), "2026-07-31T07:00:00Z"
+    pipeline.publish_serving({"a": spark.range(1), "b": spark.range(1)}, root, run_ts)
+    broken = spark.range(1).select(F.raise_error(F.lit("boom")).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        pipeline.publish_serving({"a": spark.range(2), "b": broken}, root, run_ts)
+    assert [pipeline.read_serving(spark, root, m).count() for m in "ab"] == [1, 1]
+    pipeline.publish_serving({"a": spark.range(3), "b": spark.range(3)}, root, run_ts)
+    assert [pipeline.read_serving(spark, root, m).count() for m in "ab"] == [3, 3]
+    assert (tmp_path / "serving" / "last_updated.txt").read_text() == run_ts
+
+
+def test_extract_days_reach_the_scan(spark, small, capsys):
+    from libreta.operators.merge import extracted_between
+    tab = spark.read.parquet(f"{small}/tattoo_tab.parquet")
+    day = tab.select(F.to_date(F.min("extracted_at"))).first()[0]
+    rows = extracted_between(tab, day, day)
+    assert rows.count() == tab.filter(F.to_date("extracted_at") == F.lit(day)).count() > 0
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(extracted_at" in plan and "LessThan(extracted_at" in plan
+
+
+def test_replayed_extract_statistics_count_once(spark, small, tmp_path):
+    from libreta.streaming.extract_stats import StatsUpserter
+    handler = StatsUpserter(str(tmp_path), TATTOOS)
+    tab = read_tab(spark, small, TATTOOS)
+    for epoch in (0, 0, 1, 1):  # each micro-batch is delivered again after a crash
+        handler(tab.filter(F.col("row_no") % 2 == epoch), epoch)
+    got = lake.read_committed(spark, str(tmp_path), "tattoo_tab_stats")
+    assert got.agg(F.sum("n_deliveries")).first()[0] == tab.count()
+
+
+def test_replayed_edit_leaves_no_amount_in_the_old_month(spark, small, tmp_path, monkeypatch):
+    tabs = {spec.tab: read_tab(spark, small, spec) for spec in ALL_TABS}
+    outflows = streams._tagged_cashflow(tabs["expense_tab"].limit(0), tabs["withdrawal_tab"].limit(0))
+
+    def batch(date: str, extracted: str):  # a made-up sale
+        cells = {c: F.lit("") for c in TATTOOS.cells} | {
+            "workbook": F.lit("w"), "row_no": F.lit(7), "nombre": F.lit("Ana"), "precio": F.lit("100"),
+            "fecha_tattoo": F.lit(date), "extracted_at": F.lit(extracted).cast("timestamp")}
+        tattoos = spark.range(1).select(*[cells[c].alias(c) for c in tabs["tattoo_tab"].columns])
+        sales = streams.sales_versions(tattoos, tabs["art_tab"].limit(0), tabs["makeup_tab"].limit(0))
+        return sales.unionByName(outflows, allowMissingColumns=True)
+
+    handler = streams.LedgerUpserter(str(tmp_path), ("sales", "cashflow"), with_pnl=True)
+    handler(batch("10/05/2026", "2026-05-11"), 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(handler, "_update_pnl", lambda *_: 1 / 0)  # a crash between the two writes
+        with pytest.raises(ZeroDivisionError):
+            handler(batch("10/06/2026", "2026-06-11"), 1)
+    handler(batch("10/06/2026", "2026-06-11"), 1)
+    got = streams.stored_pnl(spark, str(tmp_path)).filter("revenue_clp <> 0")
+    assert [str(r["month"]) for r in got.collect()] == ["2026-06-01"]
+
+
 def _split_by_year(spark, tables, folder, spec):
     """Write a tab as one Parquet file per extract year, to arrive as separate files."""
     tab = read_tab(spark, tables, spec)
