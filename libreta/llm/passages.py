@@ -37,6 +37,7 @@ from libreta.llm.graphs import stored
 ANCHOR = 24
 BUCKETS_A_PARTITION = 4
 SORTED_AT_ONCE = 10_000
+CUT_AT_ONCE = 512 << 10  # bytes; a task's arrays take about a hundred times as much
 NO_ID = 2**63 - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -56,7 +57,7 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     count = len(data) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    powers, inverses = _powers(1 << max(21, (len(data)).bit_length()))
+    powers, inverses = _powers(1 << max(20, len(data).bit_length()))
     codes = mix(np.arange(1, 257, dtype=np.uint64))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data] * powers[:len(data)], dtype=np.uint64)])
     return mix((sums[length:] - sums[:count]) * inverses[:count])
@@ -91,7 +92,7 @@ def _cut(length: int, block: int, blocks: int, buckets: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, done = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(), 0
-            for part in slices(batch.column(2)):
+            for part in slices(batch.column(2), CUT_AT_ONCE):
                 data, offsets = text_bytes(part)
                 text, first, last, anchor = stretches(data, offsets, length)
                 place = mix(anchor.view(np.uint64)) % np.uint64(blocks * buckets)
