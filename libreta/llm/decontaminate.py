@@ -3,17 +3,22 @@
 Numbers, names and units are replaced by typed placeholders, so a question that was reused
 with other numbers or names has the same template as the original. Both sides are cut into
 windows of ``WINDOW`` template words; equal windows meet in a hash join. A document leaks an
-item when it holds at least ``least_share`` of the item's windows and the slots agree: each
-value of the item always became the same value in the document, and different values stayed
+item when an occurrence of it holds at least ``least_share`` of the item's windows and the slots
+agree: each value of the item always became the same value there, and different values stayed
 different.
 
+Windows belong to one occurrence when they lie equally far from their places in the item. Words
+that were put in or left out shift the rest of a copy, so windows are also taken together when
+they are shifted by nearly the same distance (``DRIFTS``), and once over the whole document.
+One consistent occurrence is enough, whatever else the document holds.
+
 Windows made mostly of placeholders say nothing and are left out. Items shorter than a
 window are compared as a whole. The windows of the benchmark are broadcast when there are at
 most ``BROADCAST_WINDOWS`` of them, and shuffled otherwise.
 
 Defined cases: null and empty texts and items match nothing. Repeated rows and rows that
-share an id count as one document; rows without an id are judged together. Other columns
-are ignored.
+share an id count as one document, and so do all rows without an id; an occurrence may lie in one
+row or be spread over them. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 8
 BROADCAST_WINDOWS = 1_000_000
+#: Widths, in words, of the overlapping ranges of shifts that count as one occurrence.
+DRIFTS = (8, 64)
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|min|h|mph|kmh|usd|eur|euros|dollars|percent|miles|feet|inches|hours|minutes|days|years"
 
 
@@ -38,13 +45,13 @@ def template_words(text: Column) -> Column:
     return F.filter(F.split(text, r"\s+"), lambda w: w != "")
 
 
-def _windows(df: DataFrame, key: str, text: str, sizes: list[int]) -> DataFrame:
-    """``key, at, window, slots``: a hash of each template window and its slot values."""
-    valued = df.select(F.col(key).alias(key), template_words(F.col(text)).alias("valued"))
-    marked = valued.select(key, "valued", F.exists("valued", lambda w: w.startswith("#")).alias("marked"))
+def _windows(df: DataFrame, keys: list[str], text: str, sizes: list[int]) -> DataFrame:
+    """``keys, at, window, slots``: a hash of each template window and its slot values."""
+    valued = df.select(*keys, template_words(F.col(text)).alias("valued"))
+    marked = valued.select(*keys, "valued", F.exists("valued", lambda w: w.startswith("#")).alias("marked"))
     words = F.when(F.col("marked"), F.transform("valued", lambda w: F.when(
         w.startswith("#"), F.substring_index(w, "=", 1)).otherwise(w))).otherwise(F.col("valued"))
-    ready = marked.select(key, "valued", "marked", words.alias("words"), F.size("valued").alias("n"))
+    ready = marked.select(*keys, "valued", "marked", words.alias("words"), F.size("valued").alias("n"))
 
     def cut(size: int) -> Column:
         def window(i: Column) -> Column:
@@ -56,7 +63,7 @@ def _windows(df: DataFrame, key: str, text: str, sizes: list[int]) -> DataFrame:
 
     parts = [F.coalesce(cut(size), F.array().cast(
         "array<struct<at:int,window:bigint,slots:string>>")) for size in sizes]
-    return ready.select(key, F.explode(F.concat(*parts)).alias("w")).select(key, "w.*")
+    return ready.select(*keys, F.explode(F.concat(*parts)).alias("w")).select(*keys, "w.*")
 
 
 def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -66,40 +73,50 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
     length = F.size(template_words(F.col("text")))
     short = [r.n for r in items.select(length.alias("n")).where(F.col("n").between(1, WINDOW - 1))
              .distinct().collect()]
-    found = _windows(items.where(length >= WINDOW), "item_id", "text", [WINDOW])
+    found = _windows(items.where(length >= WINDOW), ["item_id"], "text", [WINDOW])
     for size in sorted(short):
-        found = found.unionByName(_windows(items.where(length == size), "item_id", "text", [size]))
+        found = found.unionByName(_windows(items.where(length == size), ["item_id"], "text", [size]))
     slots = F.when(F.col("slots") == "", 0).otherwise(F.size(F.split("slots", " ")))
     found = found.where(slots <= WINDOW // 2)
     totals = found.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
     return found.join(totals, "item_id").withColumn("short", F.lit(",".join(map(str, sorted(short)))))
 
 
+def _occurrences(text_key: Column, shift: Column) -> Column:
+    """Keys of the occurrences that a window of a text counts for; 0 is the whole document."""
+    ranges = [(1, 0), *((width, start) for width in DRIFTS for start in (0, width // 2))]
+    return F.array(F.lit(0).cast("long"), *(
+        F.xxhash64(text_key, F.lit(width), F.lit(start), F.floor((shift + start) / width)) for width, start in ranges))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                least_share: float = 0.5) -> DataFrame:
     """``doc_id, item_id, matched, windows, changed``: the items that each document leaks.
 
-    ``changed`` tells that slots hold other values than in the benchmark.
+    ``matched`` counts the windows of the fullest occurrence, and ``changed`` tells that its slots
+    hold other values than in the benchmark.
     """
     wanted = benchmark_windows(benchmark)
     head = wanted.agg(F.count("*").alias("n"), F.max("short").alias("short")).first()
     sizes = [WINDOW, *(int(x) for x in (head.short or "").split(",") if x)]
-    wanted = wanted.select("item_id", "window", "windows", F.col("slots").alias("was"))
+    wanted = wanted.select("item_id", "window", "windows", F.col("at").alias("item_at"), F.col("slots").alias("was"))
     if head.n <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     pairs = F.filter(F.arrays_zip(F.split("was", " ").alias("was"), F.split("slots", " ").alias("now")),
                      lambda p: p["was"] != "")
-    hits = (_windows(rows, "doc_id", "text", sizes).join(wanted, "window")
-            .groupBy("doc_id", "item_id", "window", "windows", "was", "slots").agg(F.count("*").alias("times"))
-            .groupBy("doc_id", "item_id").agg(
+    hits = (_windows(rows, ["doc_id", "text_key"], "text", sizes).join(wanted, "window")
+            .withColumn("occurrence", F.explode(_occurrences(F.col("text_key"), F.col("at") - F.col("item_at"))))
+            .groupBy("doc_id", "item_id", "occurrence", "window", "windows", "was", "slots").agg(F.count("*").alias("times"))
+            .groupBy("doc_id", "item_id", "occurrence").agg(
                 F.countDistinct("window").alias("matched"), F.max("windows").alias("windows"),
                 F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")))
     one_to_one = ((F.size(F.array_distinct(F.transform("slots", lambda p: p["was"]))) == F.size("slots"))
                   & (F.size(F.array_distinct(F.transform("slots", lambda p: p["now"]))) == F.size("slots")))
-    return hits.where((F.col("matched") >= least_share * F.col("windows")) & one_to_one).select(
-        "doc_id", "item_id", "matched", "windows",
-        F.exists("slots", lambda p: p["was"] != p["now"]).alias("changed"))
+    same = ~F.exists("slots", lambda p: p["was"] != p["now"])
+    return (hits.where((F.col("matched") >= least_share * F.col("windows")) & one_to_one)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", "windows", same.alias("same"))).alias("best"))
+            .select("doc_id", "item_id", "best.matched", "best.windows", (~F.col("best.same")).alias("changed")))
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -> DataFrame:

@@ -107,6 +107,22 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, docs, empty):
     assert decontaminate.remove_leaks(docs, bench).count() == docs.count()
 
 
+def test_leaks_are_judged_per_occurrence(spark):
+    twice = "Ana has 3 red apples in the big blue box. Ana has 5 red apples in the big blue box."
+    once = ("a farmer sold 12 baskets of ripe plums at the market and then walked home along the river "
+            "with 7 empty baskets on a cart that an old grey horse pulled up the hill")
+    bench = spark.createDataFrame([(1, twice), (2, once)], "item_id long, text string")
+    other = once.replace("12", "40").replace("7", "9")
+    longer = once.replace("12", "31").replace("home", "slowly back home")
+    texts = spark.createDataFrame([
+        (1, twice), (2, f"{other}. {once}"), (3, f"{other}. {once.replace('12', '40')}"), (4, f"{other}. {longer}"),
+        (5, once.replace("7", "12")), (None, other), (None, once)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in decontaminate.find_leaks(texts, bench).collect()}
+    assert found == {(1, 1): False, (2, 2): False, (3, 2): True, (4, 2): True, (None, 2): False}
+    drifted = spark.createDataFrame([(1, f"{longer}. {longer.replace('31', '50')}")], "doc_id long, text string")
+    assert [r.item_id for r in decontaminate.find_leaks(drifted, bench).collect()] == [2]
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(0)
     grid = np.round(rng.normal(size=(600, 16)), 3)
