@@ -12,7 +12,9 @@ that were put in or left out shift the rest of a copy, so windows are also taken
 they are shifted by nearly the same distance (``DRIFTS``), and once over the whole document.
 One consistent occurrence is enough, whatever else the document holds.
 
-Windows made mostly of placeholders say nothing and are left out. Items shorter than a
+The template of a window made mostly of placeholders says nothing, so such dense windows are equal
+only with the same values. An item leaks by its share of all windows or of those that aren't dense:
+the first finds copies of items full of numbers, the second finds them with other values. Items shorter than a
 window are compared as a whole. The windows of the benchmark are broadcast when there are at
 most ``BROADCAST_WINDOWS`` of them, and shuffled otherwise.
 
@@ -46,7 +48,7 @@ def template_words(text: Column) -> Column:
 
 
 def _windows(df: DataFrame, keys: list[str], text: str, sizes: list[int]) -> DataFrame:
-    """``keys, at, window, slots``: a hash of each template window and its slot values."""
+    """``keys, at, window, slots, dense``: a hash of each template window and its slot values."""
     valued = df.select(*keys, template_words(F.col(text)).alias("valued"))
     marked = valued.select(*keys, "valued", F.exists("valued", lambda w: w.startswith("#")).alias("marked"))
     words = F.when(F.col("marked"), F.transform("valued", lambda w: F.when(
@@ -63,11 +65,21 @@ def _windows(df: DataFrame, keys: list[str], text: str, sizes: list[int]) -> Dat
 
     parts = [F.coalesce(cut(size), F.array().cast(
         "array<struct<at:int,window:bigint,slots:string>>")) for size in sizes]
-    return ready.select(*keys, F.explode(F.concat(*parts)).alias("w")).select(*keys, "w.*")
+    dense = F.when(F.col("w.slots") == "", False).otherwise(F.size(F.split("w.slots", " ")) > WINDOW // 2)
+    window = F.when(F.col("dense"), F.xxhash64("w.window", "w.slots")).otherwise(F.col("w.window"))
+    return (ready.select(*keys, F.explode(F.concat(*parts)).alias("w")).withColumn("dense", dense)
+            .select(*keys, "w.at", window.alias("window"), "w.slots", "dense"))
+
+
+def _counts(every: str, plain: str) -> list[Column]:
+    """The number of different windows, and of those that aren't dense."""
+    return [F.size(F.collect_set("window")).alias(every),
+            F.size(F.collect_set(F.when(~F.col("dense"), F.col("window")))).alias(plain)]
 
 
 def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """``item_id, at, window, slots, windows``: the informative windows of each item."""
+    """``item_id, at, window, slots, dense, windows, plain``: each item's windows, and how many
+    there are in all and without the dense ones."""
     items = benchmark.where(F.col(text).isNotNull()).select(
         F.col(item_id).alias("item_id"), F.col(text).alias("text")).distinct()
     length = F.size(template_words(F.col("text")))
@@ -76,9 +88,7 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
     found = _windows(items.where(length >= WINDOW), ["item_id"], "text", [WINDOW])
     for size in sorted(short):
         found = found.unionByName(_windows(items.where(length == size), ["item_id"], "text", [size]))
-    slots = F.when(F.col("slots") == "", 0).otherwise(F.size(F.split("slots", " ")))
-    found = found.where(slots <= WINDOW // 2)
-    totals = found.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
+    totals = found.groupBy("item_id").agg(*_counts("windows", "plain"))
     return found.join(totals, "item_id").withColumn("short", F.lit(",".join(map(str, sorted(short)))))
 
 
@@ -99,7 +109,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     wanted = benchmark_windows(benchmark)
     head = wanted.agg(F.count("*").alias("n"), F.max("short").alias("short")).first()
     sizes = [WINDOW, *(int(x) for x in (head.short or "").split(",") if x)]
-    wanted = wanted.select("item_id", "window", "windows", F.col("at").alias("item_at"), F.col("slots").alias("was"))
+    wanted = wanted.select("item_id", "window", "windows", "plain", F.col("at").alias("item_at"), F.col("slots").alias("was"))
     if head.n <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
@@ -107,14 +117,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                      lambda p: p["was"] != "")
     hits = (_windows(rows, ["doc_id", "text_key"], "text", sizes).join(wanted, "window")
             .withColumn("occurrence", F.explode(_occurrences(F.col("text_key"), F.col("at") - F.col("item_at"))))
-            .groupBy("doc_id", "item_id", "occurrence", "window", "windows", "was", "slots").agg(F.count("*").alias("times"))
+            .groupBy("doc_id", "item_id", "occurrence",
+                     "window", "dense", "windows", "plain", "was", "slots").agg(F.count("*").alias("times"))
             .groupBy("doc_id", "item_id", "occurrence").agg(
-                F.countDistinct("window").alias("matched"), F.max("windows").alias("windows"),
+                *_counts("matched", "matched_plain"), F.max("windows").alias("windows"), F.max("plain").alias("plain"),
                 F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")))
     one_to_one = ((F.size(F.array_distinct(F.transform("slots", lambda p: p["was"]))) == F.size("slots"))
                   & (F.size(F.array_distinct(F.transform("slots", lambda p: p["now"]))) == F.size("slots")))
     same = ~F.exists("slots", lambda p: p["was"] != p["now"])
-    return (hits.where((F.col("matched") >= least_share * F.col("windows")) & one_to_one)
+    enough = (F.col("matched") >= least_share * F.col("windows")) | (
+        (F.col("plain") > 0) & (F.col("matched_plain") >= least_share * F.col("plain")))
+    return (hits.where(enough & one_to_one)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", "windows", same.alias("same"))).alias("best"))
             .select("doc_id", "item_id", "best.matched", "best.windows", (~F.col("best.same")).alias("changed")))
 

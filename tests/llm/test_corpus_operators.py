@@ -123,6 +123,17 @@ def test_leaks_are_judged_per_occurrence(spark):
     assert [r.item_id for r in decontaminate.find_leaks(drifted, bench).collect()] == [2]
 
 
+def test_leaks_of_items_full_of_numbers(spark):
+    row, dense = "2 4 6 8 10 12 next", "add 3 kg 4 kg 5 kg 6 kg and 7 kg 8 kg 9 kg"
+    mixed = dense + " of flour to the bowl and stir it well until no dry lumps are left"
+    bench = spark.createDataFrame([(1, row), (2, dense), (3, mixed)], "item_id long, text string")
+    texts = spark.createDataFrame([
+        (1, f"what comes after {row} please"), (2, row.replace("12", "13")), (3, f"first {dense}"),
+        (4, mixed.replace("3", "30").replace("8", "80")), (5, "1 2 3 4 5 6 7 8 9 10 11 12")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in decontaminate.find_leaks(texts, bench).collect()}
+    assert found == {(1, 1): False, (3, 2): False, (4, 3): True}
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(0)
     grid = np.round(rng.normal(size=(600, 16)), 3)
