@@ -29,10 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by id and text, so rows without an id or with a repeated one are judged
+    each on its own. Documents without words are no copies of each other.
+    """
     groups = minhash.near_duplicates(docs, words=5, percent=80)
-    extra = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct()
-    kept = docs.join(extra, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "raw"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "raw")
+    first = groups.groupBy("component_key", wordless.alias("wordless")).agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.raw").alias("_raw"))
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_raw")), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 

@@ -250,11 +250,11 @@ def _regrouped(texts: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept, text_key, component_key`` of every row.
+    """``doc_id, n_shingles, component_id, kept, text_key, component_key, raw`` of every row.
 
     ``component_id`` is the smallest id that links reach from the row; ``kept`` marks rows
     with that id. The keys name the row's text and the group's representative text, which
-    tells rows apart that share an id.
+    tells rows apart that share an id. ``raw`` is the text's ``xxhash64``, which finds the row again.
     """
     bound_arrow_batches(df.sparkSession)
     rows = stored(df.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("raw"),
@@ -288,10 +288,10 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
         F.coalesce("first_id", F.lit(2**63 - 1)).alias("o"), "text_key", "first_id")).alias("h")))
     labels = stored(named.join(heads, "group").select(
         "text_key", F.col("h.first_id").alias("component_id"), F.col("h.text_key").alias("component_key")))
-    full = rows.where("n > 0").select("doc_id", "text_key", "n").join(labels, "text_key").select(
-        "doc_id", "n", "component_id", "text_key", "component_key")
+    full = rows.where("n > 0").select("doc_id", "text_key", "n", "raw").join(labels, "text_key").select(
+        "doc_id", "n", "component_id", "text_key", "component_key", "raw")
     empty = rows.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"),
-                                       "text_key", F.col("text_key").alias("component_key"))
+                                       "text_key", F.col("text_key").alias("component_key"), "raw")
     return full.unionByName(empty).select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id",
-        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key", "component_key")
+        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key", "component_key", "raw")

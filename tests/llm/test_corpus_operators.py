@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from libreta.llm import (byte_bpe, decontaminate, language_model, main_text, minhash, neighbours, passages,
                          personal_data, quality, toxicity)
 from libreta.llm.queries import RANKS_FILE
@@ -75,6 +76,15 @@ def test_near_duplicate_groups_match_brute_force(docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_leave_rows_that_share_their_id(spark):
+    near = BASE.replace("word30", "other")
+    rows = [(1, BASE), (None, near), (None, "a text of its own"), (None, None), (2, near + " end"), (2, "another text"),
+            (3, ""), (4, "one more text"), (4, "one more text")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[k] for k in (0, 2, 3, 5, 6, 7)], key=str)
+
+
 def test_repeated_passages_match_brute_force(docs, empty):
     rows = [(r.doc_id if r.doc_id is not None else 2**63 - 1, (r.text or "").encode()) for r in docs.collect()]
     first = {}
