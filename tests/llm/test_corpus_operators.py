@@ -176,6 +176,19 @@ def test_main_text_drops_template_and_roles(spark):
     assert got[10] == got[11] == "" and got[12] == "In main"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body class='no-sidebar'><p>Story</p><div class='cookie-banner'>ok?</div></body>", "Story"),
+    ("<body class='comments'><p>Story</p></body>", "Story"),
+    ("<article class='has-comments'>Story<div class='comments-list'>nice</div></article>", "Story"),
+    ("<main id='related'>Story</main>", "Story"),
+    ("<div class='widget'><article>Story</article></div>", "Story"),
+    ("<div class='widget'><main>Story</main></div><article>More</article>", "Story\nMore"),
+    ("<article>Story<div class='comments'><article>nice</article></div></article>", "Story"),
+    ("<div class='share-price'>Up 3</div><div class='share'>Send</div>", "Up 3")])
+def test_role_words_never_cut_the_content(page, text):
+    assert main_text.extract(page, set()) == text
+
+
 def test_personal_data_patterns_and_model(spark, docs, empty):
     # made-up contact data
     text = "mail ann.b@mail.example.com or 10.0.0.256 or 10.0.0.7, card 4111 1111 1111 1111, call +1 (555) 555-0100."
