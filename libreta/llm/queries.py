@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libreta.llm import (byte_bpe, decontaminate, language_model, main_text, minhash, neighbours, passages,
-                         personal_data, quality, toxicity)
+                         personal_data, quality, repeated_lines, toxicity)
 from libreta.llm.labels import fold_of, in_fold
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -108,3 +108,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.remove_repeats(documents).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when lines of 40 characters stay in the last of 5 or more documents only."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = F.coalesce("text", F.lit("")).cast("binary")
+    return repeated_lines.remove_repeated_lines(documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
