@@ -39,8 +39,8 @@ SCRIPT_RUNS = _classes(
     upper=_UPPER, lower=_LOWER + _HIGH, digit=_DIGITS,
     symbol=bytes(b for b in range(33, 127) if not chr(b).isalnum()))
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
@@ -109,7 +109,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                fold_case: bool = True) -> np.ndarray:
     """A 64-bit hash of each byte span; ``fold_case`` lower-cases A-Z first."""
     if fold_case:
-        data = _FOLD[data]
+        data = FOLD[data]
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.lib.stride_tricks.as_strided(padded.view(np.uint8), (len(data) + 1, 8), (1, 1))
     length = (ends - starts).astype(np.int64)

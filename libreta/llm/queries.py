@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libreta.llm import (byte_bpe, decontaminate, language_model, main_text, minhash, neighbours, passages,
-                         personal_data, quality, repeated_lines, toxicity)
+                         personal_data, quality, repeated_lines, resampling, toxicity)
 from libreta.llm.labels import fold_of, in_fold
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -116,3 +116,8 @@ def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = F.coalesce("text", F.lit("")).cast("binary")
     return repeated_lines.remove_repeated_lines(documents).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's importance for the benchmark's word distribution, and a tenth of them drawn by it."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
