@@ -195,19 +195,22 @@ def _sets(words: int):
     @F.arrow_udf("array<bigint>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            text, hashes = distinct_shingles(batch, words)
-            ends = np.searchsorted(text, np.arange(len(batch) + 1))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))
+            sizes, values = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+            for part in slices(batch):
+                text, hashes = distinct_shingles(part, words)
+                sizes.append(np.bincount(text, minlength=len(part)))
+                values.append(hashes)
+            ends = np.cumsum(np.concatenate(sizes))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values).view(np.int64)))
 
     return sets
 
 
-def _remaining_links(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups that a link joins, between texts that share a band.
+def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts of different groups that share a band and whose sizes and sketches allow a link.
 
-    Everything is decided inside the join, from the cheapest condition to the full sets, and
-    each pair only in the first band that it shares; so only links come out of the join. One
-    text of each pair is outside the band's largest group, so that group isn't compared with itself.
+    Each pair comes only from the first band that it shares. One text of each pair is outside the band's
+    largest group, so that group isn't compared with itself.
     """
     mixed = stored(placed.groupBy("band", "group").agg(F.count("*").alias("size"))
                    .groupBy("band").agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("groups"))
@@ -216,16 +219,27 @@ def _remaining_links(placed: DataFrame, percent: int) -> DataFrame:
     tasks = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     right = placed.join(mixed, "band").repartition(tasks, "band")
     left = right.where("group <> largest")
-    right = right.select("band", F.struct("text_key", "n", "digest", "bands", "set", "group", "largest").alias("p"))
-    common = F.size(F.array_intersect("set", "p.set"))
+    right = right.select("band", F.struct("text_key", "n", "digest", "bands", "group", "largest").alias("p"))
     return left.join(right, "band").where(
         (F.col("group") != F.col("p.group"))
         & ((F.col("text_key") < F.col("p.text_key")) | (F.col("p.group") == F.col("p.largest")))
         & (F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent)
         & _alike("digest", "p.digest", percent)
         & (F.get(F.array_intersect("bands", "p.bands"), F.lit(0)) == F.col("band"))
-        & (common * (100 + percent) >= (F.col("n") + F.col("p.n")) * percent)
-    ).select(F.col("group").alias("left"), F.col("p.group").alias("right")).distinct()
+    ).select(F.col("text_key").alias("left"), F.col("p.text_key").alias("right"),
+             F.col("group").alias("left_group"), F.col("p.group").alias("right_group"))
+
+
+def _remaining_links(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of groups that a link joins, by the full sets of the pairs' texts; each set is built once."""
+    wanted = pairs.select(F.explode(F.array("left", "right")).alias("text_key")).distinct()
+    sets = stored(bodies.join(wanted, "text_key").select("text_key", _sets(words)("text").alias("set")))
+    first = sets.select(F.col("text_key").alias("left"), F.col("set").alias("a"))
+    second = sets.select(F.col("text_key").alias("right"), F.col("set").alias("b"))
+    common = F.size(F.array_intersect("a", "b"))
+    return pairs.join(first, "left").join(second, "right").where(
+        common * (100 + percent) >= (F.size("a") + F.size("b")) * percent
+    ).select(F.col("left_group").alias("left"), F.col("right_group").alias("right")).distinct()
 
 
 def _pivot_pairs(placed: DataFrame, percent: int) -> DataFrame:
@@ -278,10 +292,10 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     found = (pairs.join(first, "left").join(second, "right")
              .where(_overlaps(words, percent)("a", "b")).select("left", "right"))
     groups = _regrouped(involved.withColumn("group", F.col("text_key")), found)
-    full = bodies.select("text_key", _sets(words)("text").alias("set"))
     placed = (members.select("band", "text_key").join(groups, "text_key")
-              .join(texts.select("text_key", "bands"), "text_key").join(full, "text_key"))
-    groups = _regrouped(groups, _remaining_links(placed, percent))
+              .join(texts.select("text_key", "bands"), "text_key"))
+    pairs = stored(_remaining_pairs(placed, percent))
+    groups = _regrouped(groups, _remaining_links(pairs, bodies, words, percent))
     named = texts.select("text_key", "first_id").join(groups.select("text_key", "group"), "text_key", "left").withColumn(
         "group", F.coalesce("group", "text_key"))
     heads = stored(named.groupBy("group").agg(F.min(F.struct(
