@@ -18,9 +18,9 @@ the first finds copies of items full of numbers, the second finds them with othe
 window are compared as a whole. The windows of the benchmark are broadcast when there are at
 most ``BROADCAST_WINDOWS`` of them, and shuffled otherwise.
 
-Defined cases: null and empty texts and items match nothing. Repeated rows and rows that
-share an id count as one document, and so do all rows without an id; an occurrence may lie in one
-row or be spread over them. Other columns are ignored.
+Defined cases: null and empty texts and items match nothing. Each row is judged by its own text,
+so rows without an id or with a repeated one don't affect each other; repeated rows count once.
+Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -92,19 +92,20 @@ def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str
     return found.join(totals, "item_id").withColumn("short", F.lit(",".join(map(str, sorted(short)))))
 
 
-def _occurrences(text_key: Column, shift: Column) -> Column:
+def _occurrences(shift: Column) -> Column:
     """Keys of the occurrences that a window of a text counts for; 0 is the whole document."""
     ranges = [(1, 0), *((width, start) for width in DRIFTS for start in (0, width // 2))]
     return F.array(F.lit(0).cast("long"), *(
-        F.xxhash64(text_key, F.lit(width), F.lit(start), F.floor((shift + start) / width)) for width, start in ranges))
+        F.xxhash64(F.lit(width), F.lit(start), F.floor((shift + start) / width)) for width, start in ranges))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                least_share: float = 0.5) -> DataFrame:
-    """``doc_id, item_id, matched, windows, changed``: the items that each document leaks.
+    """``doc_id, item_id, matched, windows, changed, text_key``: the items that each document leaks.
 
     ``matched`` counts the windows of the fullest occurrence, and ``changed`` tells that its slots
-    hold other values than in the benchmark.
+    hold other values than in the benchmark. ``text_key`` is the text's ``xxhash64``, which tells rows
+    with equal ids apart.
     """
     wanted = benchmark_windows(benchmark)
     head = wanted.agg(F.count("*").alias("n"), F.max("short").alias("short")).first()
@@ -116,10 +117,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     pairs = F.filter(F.arrays_zip(F.split("was", " ").alias("was"), F.split("slots", " ").alias("now")),
                      lambda p: p["was"] != "")
     hits = (_windows(rows, ["doc_id", "text_key"], "text", sizes).join(wanted, "window")
-            .withColumn("occurrence", F.explode(_occurrences(F.col("text_key"), F.col("at") - F.col("item_at"))))
-            .groupBy("doc_id", "item_id", "occurrence",
+            .withColumn("occurrence", F.explode(_occurrences(F.col("at") - F.col("item_at"))))
+            .groupBy("doc_id", "text_key", "item_id", "occurrence",
                      "window", "dense", "windows", "plain", "was", "slots").agg(F.count("*").alias("times"))
-            .groupBy("doc_id", "item_id", "occurrence").agg(
+            .groupBy("doc_id", "text_key", "item_id", "occurrence").agg(
                 *_counts("matched", "matched_plain"), F.max("windows").alias("windows"), F.max("plain").alias("plain"),
                 F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")))
     one_to_one = ((F.size(F.array_distinct(F.transform("slots", lambda p: p["was"]))) == F.size("slots"))
@@ -128,11 +129,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     enough = (F.col("matched") >= least_share * F.col("windows")) | (
         (F.col("plain") > 0) & (F.col("matched_plain") >= least_share * F.col("plain")))
     return (hits.where(enough & one_to_one)
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", "windows", same.alias("same"))).alias("best"))
-            .select("doc_id", "item_id", "best.matched", "best.windows", (~F.col("best.same")).alias("changed")))
+            .groupBy("doc_id", "text_key", "item_id").agg(F.max(F.struct("matched", "windows", same.alias("same"))).alias("best"))
+            .select("doc_id", "item_id", "best.matched", "best.windows", (~F.col("best.same")).alias("changed"),
+                    "text_key"))
 
 
-def remove_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents that leak no benchmark item."""
-    leaks = find_leaks(documents, benchmark, doc_id).select(F.col("doc_id").alias("leaked")).distinct()
-    return documents.join(leaks, F.col(doc_id).eqNullSafe(F.col("leaked")), "left_anti")
+def remove_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows whose text leaks no benchmark item."""
+    leaks = find_leaks(documents, benchmark, doc_id, text).select(
+        F.col("doc_id").alias("_leaked_id"), F.col("text_key").alias("_leaked_text")).distinct()
+    same = F.col(doc_id).eqNullSafe(F.col("_leaked_id")) & (F.xxhash64(text) == F.col("_leaked_text"))
+    return documents.join(leaks, same, "left_anti")

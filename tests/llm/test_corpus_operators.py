@@ -76,6 +76,15 @@ def test_near_duplicate_groups_match_brute_force(docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_bands_shared_by_many_texts_that_are_no_links(spark):
+    shared = [f"common{k}" for k in range(150)]
+    rng = random.Random(3)
+    rows = [(k, " ".join(shared + [f"own{k}x{j}" for j in range(rng.choice([25, 38, 60]))])) for k in range(60)]
+    rows += [(100 + k, f"{rows[k][1]} tail") for k in range(0, 60, 7)]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == _components(rows, 5, 80)
+
+
 def test_near_copies_leave_rows_that_share_their_id(spark):
     near = BASE.replace("word30", "other")
     rows = [(1, BASE), (None, near), (None, "a text of its own"), (None, None), (2, near + " end"), (2, "another text"),
@@ -127,12 +136,22 @@ def test_leaks_are_judged_per_occurrence(spark):
     texts = spark.createDataFrame([
         (1, twice), (2, f"{other}. {once}"), (3, f"{other}. {once.replace('12', '40')}"), (4, f"{other}. {longer}"),
         (5, once.replace("7", "12")), (None, other), (None, once)], "doc_id long, text string")
-    found = {(r.doc_id, r.item_id): r.changed for r in decontaminate.find_leaks(texts, bench).collect()}
-    assert found == {(1, 1): False, (2, 2): False, (3, 2): True, (4, 2): True, (None, 2): False}
+    found = {(r.doc_id, r.item_id, r.changed) for r in decontaminate.find_leaks(texts, bench).collect()}
+    assert found == {(1, 1, False), (2, 2, False), (3, 2, True), (4, 2, True), (None, 2, True), (None, 2, False)}
     drifted = spark.createDataFrame([(1, f"{longer}. {longer.replace('31', '50')}")], "doc_id long, text string")
     assert [r.item_id for r in decontaminate.find_leaks(drifted, bench).collect()] == [2]
 
 
+def test_leaks_leave_rows_that_share_their_id(spark):
+    item = "an old miller carried eight heavy sacks across the frozen river before the bell rang twice"
+    half = item.split()
+    rows = [(None, item), (None, "a clean text without an id"), (None, None), (7, item), (7, "another text of the same id"),
+            (8, " ".join(half[:9])), (8, " ".join(half[9:])), (9, item), (9, item)]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontaminate.remove_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[k] for k in (1, 2, 4, 5, 6)], key=str)
+
+
 def test_leaks_of_items_full_of_numbers(spark):
     row, dense = "2 4 6 8 10 12 next", "add 3 kg 4 kg 5 kg 6 kg and 7 kg 8 kg 9 kg"
     mixed = dense + " of flour to the bowl and stir it well until no dry lumps are left"
