@@ -206,40 +206,47 @@ def _sets(words: int):
     return sets
 
 
-def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts of different groups that share a band and whose sizes and sketches allow a link.
+def _partners(rows: DataFrame, *more: str) -> DataFrame:
+    """The rows as ``p``, to be met by band."""
+    return rows.select(F.col("band").alias("p_band"), F.struct("text_key", "n", "digest", "bands", "group", *more).alias("p"))
 
-    Each pair comes only from the first band that it shares. One text of each pair is outside the band's
-    largest group, so that group isn't compared with itself.
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches allow a link between a text and the text ``p`` of another group.
+
+    True in the first band only that both share, so that each pair counts once.
+    """
+    return ((F.col("band") == F.col("p_band")) & (F.col("group") != F.col("p.group"))
+            & (F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent)
+            & _alike("digest", "p.digest", percent)
+            & (F.get(F.array_intersect("bands", "p.bands"), F.lit(0)) == F.col("band")))
+
+
+def _remaining_links(placed: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of groups that a link joins, between texts that share a band.
+
+    First each band keeps the texts only that have a possible partner there. These get their full sets, and the
+    join that compares them gives links only. One text of each pair is outside the band's largest group,
+    so that group isn't compared with itself.
     """
     mixed = stored(placed.groupBy("band", "group").agg(F.count("*").alias("size"))
                    .groupBy("band").agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("groups"))
                    .where("groups > 1").select("band", F.col("most.group").alias("largest")))
     spark = placed.sparkSession  # few bytes but many comparisons: small partitions stay apart
     tasks = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    right = placed.join(mixed, "band").repartition(tasks, "band")
-    left = right.where("group <> largest")
-    right = right.select("band", F.struct("text_key", "n", "digest", "bands", "group", "largest").alias("p"))
-    return left.join(right, "band").where(
-        (F.col("group") != F.col("p.group"))
-        & ((F.col("text_key") < F.col("p.text_key")) | (F.col("p.group") == F.col("p.largest")))
-        & (F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent)
-        & _alike("digest", "p.digest", percent)
-        & (F.get(F.array_intersect("bands", "p.bands"), F.lit(0)) == F.col("band"))
-    ).select(F.col("text_key").alias("left"), F.col("p.text_key").alias("right"),
-             F.col("group").alias("left_group"), F.col("p.group").alias("right_group"))
-
-
-def _remaining_links(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of groups that a link joins, by the full sets of the pairs' texts; each set is built once."""
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("text_key")).distinct()
-    sets = stored(bodies.join(wanted, "text_key").select("text_key", _sets(words)("text").alias("set")))
-    first = sets.select(F.col("text_key").alias("left"), F.col("set").alias("a"))
-    second = sets.select(F.col("text_key").alias("right"), F.col("set").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    return pairs.join(first, "left").join(second, "right").where(
-        common * (100 + percent) >= (F.size("a") + F.size("b")) * percent
-    ).select(F.col("left_group").alias("left"), F.col("right_group").alias("right")).distinct()
+    rows = placed.join(mixed, "band").repartition(tasks, "band")
+    small, large = rows.where("group <> largest"), rows.where("group = largest")
+    able = stored(small.join(_partners(rows), _may_link(percent), "left_semi").unionByName(
+        large.join(_partners(small), _may_link(percent), "left_semi")))
+    sets = stored(bodies.join(able.select("text_key").distinct(), "text_key")
+                  .select("text_key", _sets(words)("text").alias("set")))
+    full = able.join(sets, "text_key").repartition(tasks, "band")
+    common = F.size(F.array_intersect("set", "p.set"))
+    return full.where("group <> largest").join(
+        _partners(full, "set", "largest"),
+        _may_link(percent) & ((F.col("text_key") < F.col("p.text_key")) | (F.col("p.group") == F.col("p.largest")))
+        & (common * (100 + percent) >= (F.col("n") + F.col("p.n")) * percent)
+    ).select(F.col("group").alias("left"), F.col("p.group").alias("right")).distinct()
 
 
 def _pivot_pairs(placed: DataFrame, percent: int) -> DataFrame:
@@ -294,8 +301,7 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     groups = _regrouped(involved.withColumn("group", F.col("text_key")), found)
     placed = (members.select("band", "text_key").join(groups, "text_key")
               .join(texts.select("text_key", "bands"), "text_key"))
-    pairs = stored(_remaining_pairs(placed, percent))
-    groups = _regrouped(groups, _remaining_links(pairs, bodies, words, percent))
+    groups = _regrouped(groups, _remaining_links(placed, bodies, words, percent))
     named = texts.select("text_key", "first_id").join(groups.select("text_key", "group"), "text_key", "left").withColumn(
         "group", F.coalesce("group", "text_key"))
     heads = stored(named.groupBy("group").agg(F.min(F.struct(
