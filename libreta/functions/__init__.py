@@ -12,6 +12,7 @@ from libreta.functions.text import (
     instagram_key,
     is_amount,
     is_dotted_amount,
+    is_malformed_amount,
     name_key,
     parse_amount,
     parse_date,
@@ -26,7 +27,7 @@ from libreta.functions.text import (
 
 __all__ = [
     "AMOUNT_RX", "DATE_RX", "DOTTED_RX", "NOT_WS", "WS", "blank_to_null", "email_key",
-    "has_text", "instagram_key", "is_amount", "is_dotted_amount", "name_key", "parse_amount",
-    "parse_date", "phone_key", "rut_is_valid", "rut_key", "rut_normalized", "slugify",
+    "has_text", "instagram_key", "is_amount", "is_dotted_amount", "is_malformed_amount", "name_key",
+    "parse_amount", "parse_date", "phone_key", "rut_is_valid", "rut_key", "rut_normalized", "slugify",
     "strip_ws", "utc_date",
 ]

@@ -56,6 +56,11 @@ def is_amount(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), ",", "").rlike(AMOUNT_RX)
 
 
+def is_malformed_amount(c: Column | str) -> Column:
+    """True when the text is neither blank (commas aside) nor a signed decimal number."""
+    return (F.regexp_replace(_col(c), ",", "") != "") & ~is_amount(c)
+
+
 def parse_amount(c: Column | str, strict: bool = True) -> Column:
     """Amount in pesos: commas removed, '' is NULL, a decimal number its value.
 

@@ -25,8 +25,8 @@ from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
 from libreta.plans import (
-    audits, clients, finance, ingest, ledgers, models, people, pipeline, reports, scores,
-    staging, timeseries,
+    audits, books, clients, finance, ingest, landings, ledgers, models, people, pipeline, reports,
+    scores, staging, star, timeseries,
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake, snapshots
@@ -409,6 +409,21 @@ def land_sheet_exports(spark: SparkSession, tables_dir: str,
                                      read_table(spark, tables_dir, "sheet_configs"), root)
 
 
+def books_from_exports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take new workbooks from raw exports to their first monthly P&L; faulty tabs are left out and counted."""
+    return books.books_from_exports(spark, read_table(spark, tables_dir, "sheet_grid"),
+                                    read_table(spark, tables_dir, "sheet_configs"),
+                                    root or _fresh_root(spark, "books"))
+
+
+def grid_landing_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land every export of the workbooks in order and report what each landing changed."""
+    root = root or _fresh_root(spark, "landings")
+    landings.land_exports(spark, read_table(spark, tables_dir, "sheet_grid_history"),
+                          read_table(spark, tables_dir, "sheet_configs"), root)
+    return landings.landing_history(spark, root)
+
+
 # ---------------------------------------------------------------- version audits
 
 def _each_tab(spark: SparkSession, tables_dir: str, build) -> DataFrame:
@@ -455,14 +470,17 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, old_date: str = "2026-06
                      lambda tab, spec: audits.snapshot_diff(tab, spec, old_date, new_date))
 
 
-def snapshot_tabs_daily(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
-                        keep_days: int = 3, root: str | None = None) -> DataFrame:
-    """Write the retained days' full snapshots of every tab and report the readable ones.
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of every text column of the landed tabs."""
+    return audits.data_dictionary(_tabs(spark, tables_dir))
+
 
-    Each run date gets its own committed snapshot (all five tabs with all their
-    cells, partitioned by tab, so any model can be rebuilt as of that day); the report reads back through the retention window.
+def store_snapshots(spark: SparkSession, tables_dir: str, as_of: str, keep_days: int, root: str) -> DataFrame:
+    """Write the full snapshots of the ``keep_days`` days up to ``as_of`` and return the readable ones.
+
+    Each run date gets its own committed snapshot: all five tabs with all their cells, partitioned
+    by tab, so any model can be rebuilt as of that day.
     """
-    root = root or f"{lake.lake_root(spark, 'snapshots')}/{lake.new_version()}"
     end = dt.date.fromisoformat(as_of)
     for back in range(keep_days - 1, -1, -1):
         day = end - dt.timedelta(days=back)
@@ -470,11 +488,28 @@ def snapshot_tabs_daily(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
                   .withColumn("tab", F.lit(spec.tab)) for spec in ALL_TABS]
         full = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         snapshots.write_snapshot(full, root, day, partition_by=["tab"])
-    stored = snapshots.read_snapshots(spark, root, as_of, keep_days)
+    return snapshots.read_snapshots(spark, root, as_of, keep_days)
+
+
+def snapshot_tabs_daily(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                        keep_days: int = 3, root: str | None = None) -> DataFrame:
+    """Write the retained days' full snapshots of every tab and count the rows of the readable ones."""
+    stored = store_snapshots(spark, tables_dir, as_of, keep_days, root or _fresh_root(spark, "snapshots"))
     return (stored.groupBy("tab", "run_date", "workbook")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def pnl_from_snapshots(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                       keep_days: int = 3, root: str | None = None) -> DataFrame:
+    """The monthly P&L as it stood on each retained run date, built from the stored snapshots in one pass."""
+    stored = store_snapshots(spark, tables_dir, as_of, keep_days, root or _fresh_root(spark, "snapshots"))
+    keep = ("run_date", "malformed")
+    staged = [staging.typed(stored.filter(F.col("tab") == spec.tab), spec, strict=False, keep=keep)
+              for spec in ALL_TABS]
+    return finance.pnl_by_run_date(ledgers.sales_ledger(*staged[:3], keep=keep),
+                                   ledgers.cashflow_ledger(*staged[3:], keep=keep))
+
+
 # ---------------------------------------------------------------- stored pipelines
 
 RUN_TS = "2026-07-31T07:00:00Z"
@@ -495,6 +530,15 @@ def write_partitioned_ledgers(spark: SparkSession, tables_dir: str,
                                               root or lake.lake_root(spark, "ledgers"))
 
 
+def sales_star_schema(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the sales books as facts with keyed clients and services; return the fact table.
+
+    The keys last as long as ``root``, by default a folder that all runs share.
+    """
+    return star.build_star(build_sales(spark, tables_dir), build_dim_clients(spark, tables_dir),
+                           root or lake.lake_root(spark, "star")).sales
+
+
 def _tabs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {spec.tab: read_tab(spark, tables_dir, spec) for spec in ALL_TABS}
 

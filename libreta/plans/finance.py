@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from libreta.operators.joins import checked_broadcast
 from libreta.plans.clients import money_sum
 
+MONEY = ("revenue_clp", "expense_clp", "withdrawal_clp")
 UNALLOCATED = "unallocated"
 
 
@@ -34,7 +35,8 @@ def fct_revenue(sales: DataFrame) -> DataFrame:
                  money_sum("price_clp").alias("revenue_clp")))
 
 
-def _flows(sales: DataFrame, cashflow: DataFrame, line_of_outflow: Column | None) -> DataFrame:
+def _flows(sales: DataFrame, cashflow: DataFrame, line_of_outflow: Column | None,
+           keep: tuple[str, ...] = ()) -> DataFrame:
     """Sales and outflows on one narrow schema, ready for a single aggregation."""
     none = F.lit(None).cast("double")
     s_cols = [F.col("workbook"), month_of("transaction_date").alias("month"),
@@ -46,20 +48,20 @@ def _flows(sales: DataFrame, cashflow: DataFrame, line_of_outflow: Column | None
     if line_of_outflow is not None:
         s_cols.append(F.col("business_line"))
         c_cols.append(line_of_outflow.alias("business_line"))
-    return sales.select(*s_cols).unionByName(cashflow.select(*c_cols))
+    return sales.select(*s_cols, *keep).unionByName(cashflow.select(*c_cols, *keep))
 
 
-def _pnl(flows: DataFrame, grain: list[str]) -> DataFrame:
+def _pnl(flows: DataFrame, grain: list[str], *counts: Column) -> DataFrame:
     out = flows.groupBy(*grain).agg(money_sum("rev").alias("revenue_clp"),
                                     money_sum("exp").alias("expense_clp"),
-                                    money_sum("wd").alias("withdrawal_clp"))
+                                    money_sum("wd").alias("withdrawal_clp"), *counts)
     margin = F.col("revenue_clp") - F.col("expense_clp")
     return out.select(
         "workbook", "month", "revenue_clp", "expense_clp", "withdrawal_clp",
         margin.alias("net_margin_clp"),
         (margin - F.col("withdrawal_clp")).alias("net_cash_clp"),
         F.try_divide(margin, F.col("revenue_clp")).alias("margin_ratio"),
-        *[c for c in grain if c not in ("workbook", "month")],
+        *[c for c in out.columns if c not in ("workbook", "month", *MONEY)],
     )
 
 
@@ -73,6 +75,17 @@ def monthly_pnl(sales: DataFrame, cashflow: DataFrame) -> DataFrame:
     return _pnl(_flows(sales, cashflow, None), ["workbook", "month"])
 
 
+def pnl_by_run_date(sales: DataFrame, cashflow: DataFrame) -> DataFrame:
+    """The monthly P&L of every ``run_date`` in ledgers that hold several days' states.
+
+    ``n_bad_amounts`` counts the month's rows marked ``malformed``, whose amount is NULL.
+    """
+    bad = F.sum(F.col("malformed").cast("bigint")).alias("n_bad_amounts")
+    flows = _flows(sales, cashflow, None, ("run_date", "malformed"))
+    out = _pnl(flows, ["run_date", "workbook", "month"], bad)
+    return out.select("run_date", *[c for c in out.columns if c != "run_date"])
+
+
 def monthly_pnl_by_line(sales: DataFrame, cashflow: DataFrame,
                         business_map: DataFrame) -> DataFrame:
     """The monthly P&L split by business line.

@@ -85,21 +85,22 @@ def sheet_slugs(grid: DataFrame, configs: DataFrame) -> DataFrame:
                     .alias("collides")))
 
 
-def _tabs_by_config(grid: DataFrame, configs: list[SheetConfig]) -> DataFrame:
-    """Every (workbook, configured sheet) with the tab's last row and header cells."""
-    workbooks = grid.select("workbook").distinct()
-    pairs = workbooks.select("workbook", F.explode(configs_literal(configs)).alias("c")).select(
-        "workbook", "c.sheet", "c.header_row", "c.required")
+def _tabs_by_config(grid: DataFrame, configs: list[SheetConfig],
+                    export: tuple[str, ...] = ("workbook",)) -> DataFrame:
+    """Every (export, configured sheet) with the tab's last row and header cells."""
+    exports = grid.select(*export).distinct()
+    pairs = exports.select(*export, F.explode(configs_literal(configs)).alias("c")).select(
+        *export, "c.sheet", "c.header_row", "c.required")
+    key = [*export, "sheet"]
     wanted = [c.sheet for c in configs]
     tabs = grid.filter(F.col("sheet").isin(wanted))
-    stats = tabs.groupBy("workbook", "sheet").agg(F.max("row_no").alias("last_row"))
+    stats = tabs.groupBy(*key).agg(F.max("row_no").alias("last_row"))
     header_rows = F.array(*[F.struct(F.lit(c.sheet).alias("s"), F.lit(c.header_row).alias("h"))
                             for c in configs])
     is_header = F.exists(header_rows, lambda x: (x["s"] == F.col("sheet"))
                          & (x["h"] == F.col("row_no")))
-    headers = tabs.filter(is_header).select("workbook", "sheet", F.col("cells").alias("header"))
-    return (pairs.join(stats, ["workbook", "sheet"], "left")
-            .join(headers, ["workbook", "sheet"], "left"))
+    headers = tabs.filter(is_header).select(*key, F.col("cells").alias("header"))
+    return pairs.join(stats, key, "left").join(headers, key, "left")
 
 
 def _sorted_distinct(c: Column) -> Column:
@@ -122,15 +123,19 @@ def header_drift_report(grid: DataFrame, configs: list[SheetConfig]) -> DataFram
         F.when(present, _sorted_distinct(dups)).alias("duplicate_headers"))
 
 
-def tab_audit(grid: DataFrame, configs: list[SheetConfig]) -> DataFrame:
+def tab_audit(grid: DataFrame, configs: list[SheetConfig],
+              export: tuple[str, ...] = ("workbook",)) -> DataFrame:
     """Validate every (workbook, configured tab): status, data rows and the failure reason.
 
+    ``export`` names the columns that tell exports apart, when a workbook has several.
+
     A tab fails when it is absent, its header row lies past its last row,
     a required header is missing (compared verbatim), or two header cells
     are equal ignoring case (blank ones too). Data rows are the rows after
     the header with a character outside whitespace.
     """
-    t = _tabs_by_config(grid, configs)
+    t = _tabs_by_config(grid, configs, export)
+    key = [*export, "sheet"]
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     missing = F.array_sort(F.array_except("required", header))
     lowered = F.transform(header, lambda h: F.lower(h))
@@ -142,18 +147,18 @@ def tab_audit(grid: DataFrame, configs: list[SheetConfig]) -> DataFrame:
                    F.concat(F.lit("missing required headers: "), F.array_join(missing, ", ")))
              .when(F.size(F.array_distinct(lowered)) < F.size(lowered),
                    F.lit("duplicate headers (ignoring case)")))
-    audited = t.select("workbook", "sheet", "header_row", "header", error.alias("error"))
-    rows = _data_rows(grid, configs).groupBy("workbook", "sheet").agg(
-        F.count(F.lit(1)).alias("_n"))
+    audited = t.select(*key, "header_row", "header", error.alias("error"))
+    rows = data_rows(grid, configs).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     ok = F.col("error").isNull()
-    return (audited.join(rows, ["workbook", "sheet"], "left")
-            .select("workbook", "sheet",
+    return (audited.join(rows, key, "left")
+            .select(*key,
                     F.when(ok, "success").otherwise("failed").alias("status"),
                     F.when(ok, F.coalesce("_n", F.lit(0))).cast("bigint").alias("n_rows"),
                     "error", "header"))
 
 
-def _data_rows(grid: DataFrame, configs: list[SheetConfig]) -> DataFrame:
+def data_rows(grid: DataFrame, configs: list[SheetConfig]) -> DataFrame:
+    """The rows of configured tabs below the header that hold a character outside whitespace."""
     header_row = F.element_at(F.map_from_arrays(
         F.array(*[F.lit(c.sheet) for c in configs]),
         F.array(*[F.lit(c.header_row) for c in configs])), F.col("sheet"))
@@ -162,6 +167,14 @@ def _data_rows(grid: DataFrame, configs: list[SheetConfig]) -> DataFrame:
     return rows.filter((F.col("row_no") > header_row) & has_text)
 
 
+def cells_by_header() -> Column:
+    """A map from header to cell, from the columns ``header`` and ``cells``; short rows are padded with ''."""
+    width = F.size("header")
+    padded = F.concat("cells", F.array_repeat(F.lit(""), F.greatest(width - F.size("cells"),
+                                                                     F.lit(0))))
+    return F.map_from_arrays("header", F.slice(padded, 1, width))
+
+
 def landed_rows(grid: DataFrame, audit: DataFrame,
                 config: SheetConfig) -> tuple[DataFrame, list[str]]:
     """The data rows of one sheet's successful tabs as a map from header to cell.
@@ -177,13 +190,9 @@ def landed_rows(grid: DataFrame, audit: DataFrame,
             .select("workbook", "header"))
     headers = sorted({h for r in good.select(F.explode("header").alias("h")).distinct().collect()
                       for h in [r["h"]]})
-    rows = _data_rows(grid.filter(F.col("sheet") == sheet), [config])
+    rows = data_rows(grid.filter(F.col("sheet") == sheet), [config])
     joined = rows.join(checked_broadcast(good), "workbook")
-    width = F.size("header")
-    padded = F.concat("cells", F.array_repeat(F.lit(""), F.greatest(width - F.size("cells"),
-                                                                     F.lit(0))))
-    as_map = F.map_from_arrays("header", F.slice(padded, 1, width))
-    return joined.select("workbook", "row_no", as_map.alias("cells")), headers
+    return joined.select("workbook", "row_no", cells_by_header().alias("cells")), headers
 
 
 OWN_COLUMNS = ("workbook", "row_no", "landing")
@@ -209,13 +218,18 @@ def audit_output(audit: DataFrame) -> DataFrame:
     return audit.select("workbook", "sheet", "status", "n_rows", "error")
 
 
+def sheet_slugs_of(spark: SparkSession, configs: list[SheetConfig]) -> dict[str, str]:
+    """The raw file name of each configured sheet."""
+    slugs = [slugify(F.lit(c.sheet)).alias(f"s{i}") for i, c in enumerate(configs)]
+    return dict(zip((c.sheet for c in configs), spark.range(1).select(*slugs).first()))
+
+
 def land_sheet_exports(spark: SparkSession, grid: DataFrame, configs_df: DataFrame,
                        raw_root: str) -> DataFrame:
     """Validate grids, land every good tab as raw text, and return the audit.
 
-    Each configured sheet lands under ``<raw_root>/<slug>/`` partitioned by
-    ``workbook`` and ``landing`` (the run's version), appended, never
-    overwritten. The audit commits the run: readers of a raw table take,
+    Each configured sheet lands in a folder of its own for the run,
+    ``<raw_root>/<slug>/landing=<version>/``; nothing is overwritten. The audit commits the run: readers of a raw table take,
     per workbook, the newest landing whose tab succeeded, so a failed tab
     keeps the previous data for that workbook, a good empty tab really
     empties it, and a run that dies part way changes nothing readers see.
@@ -224,10 +238,7 @@ def land_sheet_exports(spark: SparkSession, grid: DataFrame, configs_df: DataFra
     from libreta.sources.raw import commit_landing, landing_version
 
     configs = load_configs(configs_df)
-    slugs = {c.sheet: slugify(F.lit(c.sheet)) for c in configs}
-    slug_names = dict(spark.range(1).select(
-        *[s.alias(f"s{i}") for i, s in enumerate(slugs.values())]).first().asDict())
-    slug_of = {c.sheet: slug_names[f"s{i}"] for i, c in enumerate(configs)}
+    slug_of = sheet_slugs_of(spark, configs)
     taken: dict[str, int] = {}
     for s in slug_of.values():
         taken[s] = taken.get(s, 0) + 1
@@ -249,9 +260,8 @@ def land_sheet_exports(spark: SparkSession, grid: DataFrame, configs_df: DataFra
         if c.sheet in bad_slug:
             continue
         rows, headers = landed_rows(grid, audit, c)
-        table = raw_table(rows, headers).withColumn("landing", F.lit(version))
         path = f"{raw_root.rstrip('/')}/{slug_of[c.sheet]}"
-        table.write.mode("append").partitionBy("workbook", "landing").parquet(path)
+        raw_table(rows, headers).write.parquet(f"{path}/landing={version}")
         good = audit.filter((F.col("sheet") == c.sheet) & (F.col("status") == "success"))
         commit_landing(good.select("workbook"), path, version)
     stored = lake.store_table(audit_output(audit), raw_root, "_audit")

@@ -14,6 +14,7 @@ import json
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from libreta.functions import parse_amount
 from libreta.operators.merge import merge_by_day
@@ -53,9 +54,10 @@ def write_partitioned_ledgers(sales: DataFrame, cashflow: DataFrame, root: str)
     """
     version = write_partitioned(sales, root, "sales_ledger")
     write_partitioned(cashflow, root, "cashflow_ledger")
-    stored = lake.read_version(sales.sparkSession, root, "sales_ledger", version)
-    return stored.select(*SALES_SCHEMA.fieldNames(), F.col("year").cast("int"),
-                         F.col("month").cast("int"))
+    schema = StructType([*SALES_SCHEMA.fields, StructField("year", IntegerType()),
+                         StructField("month", IntegerType())])
+    stored = lake.read_version(sales.sparkSession, root, "sales_ledger", version, schema)
+    return stored.select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- incremental merges

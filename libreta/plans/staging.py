@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from libreta.functions import parse_amount, parse_date
+from libreta.functions import is_malformed_amount, parse_amount, parse_date
 from libreta.operators.frames import require_key
 from libreta.operators.versions import current_versions
 from libreta.sources.tabs import ART, EXPENSES, MAKEUP, META_COLUMNS, TATTOOS, WITHDRAWALS, TabSpec
@@ -24,13 +24,22 @@ def stage(tab: DataFrame, spec: TabSpec, strict: bool = True) -> DataFrame:
     chosen, so a row whose last edit cleared its key leaves the model, and a
     footer row with junk in its amount never reaches the strict parser.
     """
-    current = current_versions(tab.select(*META_COLUMNS, *spec.cells))
-    kept = require_key(current, spec.key)
+    return typed(current_versions(tab.select(*META_COLUMNS, *spec.cells)), spec, strict)
+
+
+def typed(rows: DataFrame, spec: TabSpec, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The keyed rows among ``rows``, one per sheet row, renamed and typed.
+
+    Columns named in ``keep`` are carried through. Without ``strict``, a malformed amount is NULL
+    and ``malformed`` may be kept, which marks it.
+    """
+    kept = require_key(rows, spec.key).withColumn("malformed", is_malformed_amount(spec.amount))
     return kept.select(
         "workbook", "row_no",
         *[F.col(src).alias(dst) for src, dst in spec.text],
         parse_date(spec.date).alias(spec.date_name),
         parse_amount(spec.amount, strict=strict).alias(spec.amount_name),
+        *keep,
     )
 
 

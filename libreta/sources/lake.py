@@ -17,6 +17,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from libreta.session import shared_dir
 
@@ -92,8 +93,20 @@ def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
     return record["version"] if record else None
 
 
-def read_version(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path(root, name)}/v={version}")
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All committed versions of ``name``, oldest first, for tables whose versions add up."""
+    try:
+        log = spark.read.schema("version string").json(f"{table_path(root, name)}/{COMMITS}")
+        return [r["version"] for r in log.orderBy("version").collect()]
+    except AnalysisException:  # no commit log yet
+        return []
+
+
+def read_version(spark: SparkSession, root: str, name: str, version: str,
+                 schema: StructType | None = None) -> DataFrame:
+    """One version of table ``name``; a partitioned one without rows can only be read with its ``schema``."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{table_path(root, name)}/v={version}")
 
 
 def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Raw landed tables written from sheet grids, committed per workbook.
 
-A raw table lives under ``<raw_root>/<slug>/`` partitioned by ``workbook``
-and ``landing`` (one value per landing run); every run appends. Its
+A raw table lives under ``<raw_root>/<slug>/`` with one folder per landing
+run. Its
 ``_landings/`` log records, per run, the workbooks whose tab landed
 successfully. A reader takes, for each workbook, the newest logged
 landing, so failed tabs keep their previous data, an empty good tab reads

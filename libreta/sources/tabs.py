@@ -83,6 +83,18 @@ WITHDRAWALS = TabSpec(
     cells=("fecha", "negocio", "concepto", "monto", "motivo", "metodo", "notas"),
 )
 
+#: The header that each text cell has in the exported sheets.
+HEADERS = {
+    "nombre": "Nombre", "rut": "RUT", "comuna": "Comuna", "telefono": "Teléfono", "ig": "IG",
+    "mail": "Mail", "tatuaje": "Tatuaje", "zona": "Zona", "fecha_tattoo": "Fecha tattoo",
+    "precio": "Precio ($)", "sena": "Seña ($)", "metodo_de_pago": "Método de Pago",
+    "lugar_modalidad": "Lugar / Modalidad", "estilo": "Estilo", "tipo_cliente": "Tipo Cliente",
+    "canal_adquisicion": "Canal Adquisición", "notas": "Notas", "fecha": "Fecha",
+    "cuadro": "Cuadro", "lugar": "Lugar", "negocio": "Negocio", "descripcion": "Descripción",
+    "categoria": "Categoría", "monto": "Monto ($)", "concepto": "Concepto", "motivo": "Motivo",
+    "metodo": "Método",
+}
+
 SALES_TABS = (TATTOOS, ART, MAKEUP)
 OUTFLOW_TABS = (EXPENSES, WITHDRAWALS)
 ALL_TABS = SALES_TABS + OUTFLOW_TABS
