@@ -930,3 +930,145 @@ SELECT *, abs(ledger_value - mart_value)
             <= 1e-9 * greatest(abs(ledger_value), abs(mart_value)) AS matches
 FROM l
 """
+
+
+def _dictionary_of(t, key, date, amount, cells):
+    return "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS tab, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE {c} = '') AS BIGINT) AS n_blank,
+       CAST(count(DISTINCT {c}) FILTER (WHERE {c} <> '') AS BIGINT) AS n_distinct,
+       CAST(coalesce(max(length({c})), 0) AS INTEGER) AS max_length,
+       (SELECT {c} FROM live_{t} WHERE {c} <> '' GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)
+         AS top_value,
+       CAST(coalesce((SELECT count(*) FROM live_{t} WHERE {c} <> '' GROUP BY {c}
+                      ORDER BY count(*) DESC LIMIT 1), 0) AS BIGINT) AS top_count
+FROM live_{t}""" for c in cells)
+
+
+_LIVE_TABS = ", ".join(f"live_{t} AS (SELECT * FROM ({_current(t)}) c WHERE NOT {_blank(spec[3])})"
+                       for t, spec in _TABS.items())
+
+DATA_DICTIONARY_SQL = f"WITH {_LIVE_TABS} {_union(_dictionary_of)}"
+
+# Which money column of the P&L each tab's amounts belong to.
+_MONEY_OF = {"tattoo_tab": "rev", "art_tab": "rev", "makeup_tab": "rev", "expense_tab": "exp",
+             "withdrawal_tab": "wd"}
+
+
+def _is_bad(amount: str) -> str:
+    return (f"(replace({amount}, ',', '') <> '' AND NOT regexp_matches("
+            f"replace({amount}, ',', ''), {_AMOUNT_CORE}))")
+
+
+def _amount_as(money: str, amount: str) -> str:
+    return ", ".join((_amount(amount) if name == money else "CAST(NULL AS DOUBLE)") + f" AS {name}"
+                     for name in ("rev", "exp", "wd"))
+
+
+def _snapshot_flows(t, key, date, amount, cells):
+    days = ("2026-07-29", "2026-07-30", "2026-07-31")
+    return "\nUNION ALL\n".join(f"""
+SELECT DATE '{d}' AS run_date, workbook, CAST(date_trunc('month', {_date(date)}) AS DATE) AS month,
+       {_amount_as(_MONEY_OF[t], amount)}, {_is_bad(amount)} AS bad
+FROM (SELECT * FROM {t} WHERE CAST(timezone('UTC', extracted_at) AS DATE) <= DATE '{d}'
+      QUALIFY row_number() OVER (PARTITION BY workbook, row_no ORDER BY extracted_at DESC) = 1) s
+WHERE {key} <> ''""" for d in days)
+
+
+PNL_FROM_SNAPSHOTS_SQL = f"""
+SELECT run_date, workbook, month, {_PNL_MEASURES},
+       CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS n_bad_amounts
+FROM ({_union(_snapshot_flows)}) f GROUP BY run_date, workbook, month
+"""
+
+
+def _exports(table: str, export: str) -> str:
+    """Tabs of every export with their status, and the data rows of the good ones."""
+    return f"""
+WITH ex AS (SELECT DISTINCT {export} FROM {table}),
+st AS (SELECT {export}, sheet, max(row_no) AS last_row FROM {table} GROUP BY ALL),
+hd AS (
+  SELECT {export}, g.sheet, g.cells AS header
+  FROM {table} g JOIN sheet_configs c ON g.sheet = c.sheet AND g.row_no = c.header_row
+),
+audit AS (
+  SELECT {export}, sheet, header_row, coalesce(header, CAST([] AS VARCHAR[])) AS header,
+         CASE WHEN last_row >= header_row
+               AND len(list_filter(required, lambda x: NOT list_contains(header, x))) = 0
+               AND len(list_distinct(list_transform(header, lambda h: lower(h)))) = len(header)
+              THEN 'success' ELSE 'failed' END AS status
+  FROM (SELECT * FROM ex, sheet_configs) p
+  LEFT JOIN st USING ({export}, sheet) LEFT JOIN hd USING ({export}, sheet)
+),
+landed AS (
+  SELECT {export}, sheet, header, cells
+  FROM {table} JOIN audit USING ({export}, sheet)
+  WHERE status = 'success' AND row_no > header_row
+    AND len(list_filter(cells, lambda x: regexp_matches(x, '[^{_WS_CLASS[1:-1]}]'))) > 0
+)"""
+
+
+GRID_LANDING_HISTORY_SQL = f"""{_exports('sheet_grid_history', 'workbook, exported_at')},
+bags AS (
+  SELECT workbook, exported_at, sheet, content, count(*) AS n
+  FROM (SELECT *, list_sort(list_filter(list_zip(header, cells[1:len(header)]),
+                                        lambda x: x[1] IS NOT NULL AND x[2] <> '')) AS content FROM landed) r
+  GROUP BY ALL
+),
+good AS (
+  SELECT workbook, exported_at, sheet,
+         lag(exported_at) OVER (PARTITION BY workbook, sheet ORDER BY exported_at) AS before_at
+  FROM audit WHERE status = 'success'
+),
+steps AS (
+  SELECT g.workbook, g.exported_at, g.sheet, b.content, b.n AS now, 0 AS before
+  FROM good g JOIN bags b USING (workbook, exported_at, sheet)
+  UNION ALL
+  SELECT g.workbook, g.exported_at, g.sheet, b.content, 0, b.n
+  FROM good g JOIN bags b ON g.workbook = b.workbook AND g.sheet = b.sheet AND g.before_at = b.exported_at
+),
+changes AS (
+  SELECT workbook, exported_at, sheet, sum(greatest(now - before, 0)) AS added,
+         sum(greatest(before - now, 0)) AS removed
+  FROM (SELECT workbook, exported_at, sheet, content, sum(now) AS now, sum(before) AS before
+        FROM steps GROUP BY ALL) s GROUP BY ALL
+)
+SELECT a.workbook, a.exported_at, a.sheet, a.status,
+       (SELECT max(g.exported_at) FROM good g WHERE g.workbook = a.workbook AND g.sheet = a.sheet
+        AND g.exported_at <= a.exported_at) AS landed_from,
+       (SELECT count(*) FROM landed l WHERE l.workbook = a.workbook AND l.sheet = a.sheet
+        AND l.exported_at = (SELECT max(g.exported_at) FROM good g WHERE g.workbook = a.workbook
+                             AND g.sheet = a.sheet AND g.exported_at <= a.exported_at)) AS n_rows,
+       CAST(coalesce(c.added, 0) AS BIGINT) AS n_added,
+       CAST(coalesce(c.removed, 0) AS BIGINT) AS n_removed
+FROM audit a LEFT JOIN changes c USING (workbook, exported_at, sheet)
+"""
+
+
+def _exported_flows(sheet: str, money: str, key: str, date: str, amount: str) -> str:
+    def cell(header: str) -> str:
+        return f"coalesce(cells[list_position(header, '{header}')], '')"
+
+    return f"""
+SELECT workbook, sheet, {_date('d')} AS day, {_amount_as(money, 'a')}, {_is_bad('a')} AS bad
+FROM (SELECT workbook, sheet, {cell(key)} AS k, {cell(date)} AS d, {cell(amount)} AS a
+      FROM landed WHERE sheet = '{sheet}') x WHERE k <> ''"""
+
+
+BOOKS_FROM_EXPORTS_SQL = f"""{_exports('sheet_grid', 'workbook')},
+flows AS (
+  {_exported_flows('Tatuajes', 'rev', 'Nombre', 'Fecha tattoo', 'Precio ($)')} UNION ALL
+  {_exported_flows('Arte', 'rev', 'Nombre', 'Fecha', 'Precio ($)')} UNION ALL
+  {_exported_flows('Maquillaje', 'rev', 'Nombre', 'Fecha', 'Precio ($)')} UNION ALL
+  {_exported_flows('💸 Gastos', 'exp', 'Fecha', 'Fecha', 'Monto ($)')} UNION ALL
+  {_exported_flows('💸 Retiros', 'wd', 'Fecha', 'Fecha', 'Monto ($)')}
+),
+faulty AS (SELECT DISTINCT workbook, sheet FROM flows WHERE bad),
+failed AS (
+  SELECT workbook, count(*) FILTER (WHERE status = 'failed' OR f.sheet IS NOT NULL) AS n
+  FROM audit LEFT JOIN faulty f USING (workbook, sheet) GROUP BY workbook
+)
+SELECT p.*, CAST(f.n AS BIGINT) AS n_failed_tabs
+FROM (SELECT workbook, CAST(date_trunc('month', day) AS DATE) AS month, {_PNL_MEASURES}
+      FROM flows ANTI JOIN faulty USING (workbook, sheet) GROUP BY ALL) p JOIN failed f USING (workbook)
+"""

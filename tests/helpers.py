@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 
 INPUT_TABLES = ("tattoo_tab", "art_tab", "makeup_tab", "expense_tab", "withdrawal_tab",
-                "sheet_grid", "sheet_configs", "ad_campaigns", "business_map")
+                "sheet_grid", "sheet_grid_history", "sheet_configs", "ad_campaigns", "business_map")
 
 
 def data_dir(sf: str) -> str:
