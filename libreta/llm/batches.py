@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
 BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 WHITE = b" \t\n\v\f\r"
 
