@@ -25,8 +25,8 @@ from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
 from libreta.plans import (
-    audits, books, clients, finance, ingest, landings, ledgers, models, people, pipeline, reports,
-    scores, staging, star, timeseries,
+    audits, books, clients, finance, ingest, landings, ledgers, models, people, pipeline, ranges,
+    reports, scores, staging, star, timeseries,
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake, snapshots
@@ -210,6 +210,17 @@ def campaign_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "ad_campaigns"))
 
 
+def campaign_roas_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns that reliably earn or burn money, told from those that rest on a few sales."""
+    return ranges.campaign_roas_ranges(staged_tattoos(spark, tables_dir),
+                                       read_table(spark, tables_dir, "ad_campaigns"))
+
+
+def seasonality_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of the year that are reliably strong or weak, given how few sales they may rest on."""
+    return ranges.seasonality_ranges(build_sales(spark, tables_dir))
+
+
 def campaign_daily_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily credited tattoo revenue per campaign."""
     return camp.campaign_daily_attribution(staged_tattoos(spark, tables_dir),
