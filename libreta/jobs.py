@@ -578,24 +578,28 @@ def merge_tattoo_extracts(spark: SparkSession, tables_dir: str, until: str = AS_
         days_per_commit)
 
 
-def _mart_builders(spark: SparkSession, tables_dir: str) -> dict:
-    return {
-        "fct_revenue": lambda: build_fct_revenue(spark, tables_dir),
-        "dim_clients": lambda: build_dim_clients(spark, tables_dir),
-        "monthly_pnl": lambda: build_monthly_pnl(spark, tables_dir),
-        "loyal_clients": lambda: loyal_clients(spark, tables_dir),
-        "churn_risk": lambda: churn_risk(spark, tables_dir),
-        "channel_performance": lambda: channel_performance(spark, tables_dir),
-        "campaign_roas": lambda: campaign_roas(spark, tables_dir),
-        "seasonality": lambda: seasonality(spark, tables_dir),
-    }
-
-
 def publish_serving(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS,
                     serving_root: str | None = None) -> DataFrame:
-    """Publish the marts under a versioned folder, move the marker, report through it."""
+    """Publish the marts under a versioned folder, move the marker, report through it.
+
+    The ledgers and the client dimension are stored first, so all marts share one computation of them.
+    """
     root = serving_root or _fresh_root(spark, "serving")
-    marts = {name: build() for name, build in _mart_builders(spark, tables_dir).items()}
+    work = _fresh_root(spark, "serving-models")
+    tattoos = lake.store_table(staged_tattoos(spark, tables_dir), work, "stage_tattoos")
+    sales = lake.store_table(ledgers.sales_ledger(tattoos, staged_art(spark, tables_dir),
+                                                  staged_makeup(spark, tables_dir)), work, "sales_ledger")
+    dim = lake.store_table(clients.dim_clients(sales, tattoos), work, "dim_clients")
+    marts = {
+        "fct_revenue": finance.fct_revenue(sales),
+        "dim_clients": dim,
+        "monthly_pnl": finance.monthly_pnl(sales, build_cashflow(spark, tables_dir)),
+        "loyal_clients": clients.loyal_clients(dim, MIN_VISITS),
+        "churn_risk": clients.churn_risk(sales, AS_OF, INACTIVE_DAYS),
+        "channel_performance": clients.channel_performance(sales, tattoos, AS_OF, INACTIVE_DAYS),
+        "campaign_roas": camp.campaign_roas(tattoos, read_table(spark, tables_dir, "ad_campaigns")),
+        "seasonality": finance.seasonality(sales),
+    }
     pipeline.publish_serving(marts, root, run_ts)
     return pipeline.serving_summary(spark, root, list(SERVED_MARTS))
 
