@@ -31,6 +31,7 @@ from libreta.plans import (
 from libreta.plans.tests import ledger_tests as _ledger_tests
 from libreta.sources import lake, snapshots
 from libreta.streaming import extract_stats as stream_stats
+from libreta.streaming import lapses as stream_lapses
 from libreta.streaming import ledgers as streams
 from libreta.sources.tabs import (
     ALL_TABS, ART, EXPENSES, MAKEUP, TATTOOS, WITHDRAWALS, read_tab, read_table,
@@ -681,6 +682,14 @@ def stream_cashflow_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _stream_into(spark, tables_dir, ("cashflow",), False))
 
 
+def stream_client_lapses(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                         inactive_days: int = INACTIVE_DAYS, root: str | None = None) -> DataFrame:
+    """Clients' lapses and returns, reported by a checkpointed stream over the three sales tabs."""
+    root = root or _fresh_root(spark, "lapses")
+    sources = {spec.tab: (tables_dir, f"{spec.tab}.parquet") for spec in (TATTOOS, ART, MAKEUP)}
+    return stream_lapses.run_lapses(spark, sources, root, f"{root}/_checkpoint", as_of, inactive_days)
+
+
 def stream_monthly_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly P&L maintained by a checkpointed stream over all five tabs."""
     return streams.stored_pnl(spark, _stream_into(spark, tables_dir, ("sales", "cashflow"), True))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CLIENT_KEY = ("workbook", "client_name")
@@ -164,6 +164,21 @@ def churn_risk(sales: DataFrame, as_of: str | dt.date, inactive_days: int = 180)
     return churn_from_summary(client_summary(sales, as_of), as_of, inactive_days)
 
 
+def client_lapses(sales: DataFrame, as_of: str | dt.date, inactive_days: int = 180) -> DataFrame:
+    """Visits that no other followed within ``inactive_days``, as known on ``as_of``.
+
+    ``lapsed_on`` is the day after those days, and ``returned_on`` the next visit, if any. The window
+    spans a client's distinct visit dates, which the calendar bounds.
+    """
+    visits = (sales.filter(F.col("transaction_date") <= _date_lit(as_of))
+              .select(*CLIENT_KEY, F.col("transaction_date").alias("last_visit")).distinct())
+    following = F.lead("last_visit").over(Window.partitionBy(*CLIENT_KEY).orderBy("last_visit"))
+    return (visits.withColumn("lapsed_on", F.date_add("last_visit", inactive_days + 1))
+            .withColumn("returned_on", following)
+            .filter((F.col("lapsed_on") <= _date_lit(as_of))
+                    & (F.col("returned_on").isNull() | (F.col("returned_on") > F.col("lapsed_on")))))
+
+
 def channel_performance(sales: DataFrame, tattoos: DataFrame, as_of: str | dt.date,
                         inactive_days: int = 180) -> DataFrame:
     """Per workbook and acquisition channel: clients who return, stay loyal and stay active.

@@ -1072,3 +1072,19 @@ SELECT p.*, CAST(f.n AS BIGINT) AS n_failed_tabs
 FROM (SELECT workbook, CAST(date_trunc('month', day) AS DATE) AS month, {_PNL_MEASURES}
       FROM flows ANTI JOIN faulty USING (workbook, sheet) GROUP BY ALL) p JOIN failed f USING (workbook)
 """
+
+
+STREAM_CLIENT_LAPSES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT workbook, client_name, transaction_date AS d FROM ({SALES_LEDGER_SQL}) s
+  WHERE transaction_date <= DATE '2026-07-31'
+),
+n AS (
+  SELECT a.workbook, a.client_name, a.d, min(b.d) AS next
+  FROM v a LEFT JOIN v b ON a.workbook IS NOT DISTINCT FROM b.workbook
+    AND a.client_name IS NOT DISTINCT FROM b.client_name AND b.d > a.d
+  GROUP BY ALL
+)
+SELECT workbook, client_name, d AS last_visit, CAST(d + 181 AS DATE) AS lapsed_on, next AS returned_on
+FROM n WHERE d + 181 <= DATE '2026-07-31' AND (next IS NULL OR next - d > 181)
+"""
