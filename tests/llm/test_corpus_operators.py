@@ -208,6 +208,23 @@ def test_role_words_never_cut_the_content(page, text):
     assert main_text.extract(page, set()) == text
 
 
+def test_template_outweighs_a_teaser_and_deep_pages_are_read(spark):
+    # made-up pages: a constant block of several links, a teaser marked as an article, the story outside it
+    def page(k):
+        return (f"<body><div><a>Home</a> <a>News</a> <a>About us</a></div><article>Teaser {k}</article>"
+                f"<div><p>The real story {k} is much longer than the teaser</div></body>")
+
+    deep = "<div>" * 5000
+    rows = [(k, "http://a.example/x", page(k)) for k in range(4)] * 2
+    rows += [(10 + k, "http://deep.example/x", f"{deep}<p>Deep {k}") for k in range(4)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit("clash"))
+    got = main_text.main_text(table).collect()
+    assert len(got) == len(rows) and {r.host for r in got} == {"clash"}
+    texts = {r.page_id: r.text for r in got}
+    assert texts[2] == "Teaser 2\nThe real story 2 is much longer than the teaser" and texts[12] == "Deep 2"
+    assert main_text.main_text(table.limit(0)).count() == 0
+
+
 def test_personal_data_patterns_and_model(spark, docs, empty):
     # made-up contact data
     text = "mail ann.b@mail.example.com or 10.0.0.256 or 10.0.0.7, card 4111 1111 1111 1111, call +1 (555) 555-0100."
