@@ -25,7 +25,7 @@ from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
 from libreta.plans import (
-    audits, books, clients, finance, ingest, landings, ledgers, models, people, pipeline, ranges,
+    audits, books, clients, finance, ingest, landings, ledgers, models, nowcast, people, pipeline, ranges,
     reports, scores, staging, star, timeseries,
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
@@ -699,6 +699,7 @@ def stream_monthly_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CHURN_CUTOFF = "2026-01-01"
 CHURN_HORIZON = "2026-06-30"
+NOWCAST_TEST = "2025-12-31"
 
 
 def expense_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -717,6 +718,15 @@ def revenue_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     return models.revenue_forecast(build_sales(spark, tables_dir), as_of)
 
 
+def revenue_nowcast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                    tested_on: str = NOWCAST_TEST) -> DataFrame:
+    """Recent months' revenue once late entries are in, and the same estimate made on an earlier day."""
+    versions = streams.sales_versions(*[read_tab(spark, tables_dir, spec) for spec in (TATTOOS, ART, MAKEUP)])
+    now, earlier = dt.date.fromisoformat(as_of), dt.date.fromisoformat(tested_on)
+    return nowcast.revenue_nowcast(versions, now).unionByName(
+        nowcast.revenue_nowcast(versions, earlier, final_on=now))
+
+
 def client_segments(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Behavioural client segments per workbook."""
     return models.client_segments(build_sales(spark, tables_dir), as_of)
