@@ -25,7 +25,7 @@ from libreta.functions import utc_date
 from libreta.operators.frames import union_all
 from libreta.plans import campaigns as camp
 from libreta.plans import (
-    audits, books, clients, finance, ingest, landings, ledgers, models, nowcast, people, pipeline, ranges,
+    audits, books, clients, finance, ingest, landings, ledgers, models, nowcast, people, pipeline, ranges, repair,
     reports, scores, staging, star, timeseries,
 )
 from libreta.plans.tests import ledger_tests as _ledger_tests
@@ -421,6 +421,13 @@ def land_sheet_exports(spark: SparkSession, tables_dir: str,
                                      read_table(spark, tables_dir, "sheet_configs"), root)
 
 
+def repair_sheet_exports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land exported tabs, also renamed, shifted or mistyped ones, and tell where each was found."""
+    return repair.repair_sheet_exports(spark, read_table(spark, tables_dir, "sheet_grid"),
+                                       read_table(spark, tables_dir, "sheet_configs"),
+                                       root or _fresh_root(spark, "repairs"))
+
+
 def books_from_exports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Take new workbooks from raw exports to their first monthly P&L; faulty tabs are left out and counted."""
     return books.books_from_exports(spark, read_table(spark, tables_dir, "sheet_grid"),

@@ -656,6 +656,44 @@ SELECT v.workbook, v.sheet, CASE WHEN why IS NULL THEN 'success' ELSE 'failed' E
 FROM v LEFT JOIN d USING (workbook, sheet)
 """
 
+REPAIR_SHEET_EXPORTS_SQL = f"""
+WITH audit AS ({LAND_SHEET_EXPORTS_STATUS_SQL}),
+g AS (
+  SELECT workbook, sheet AS tab, row_no,
+         list_transform(cells, lambda x: lower(trim(regexp_replace(x, '{_WS_CLASS}+', ' ', 'g')))) AS plain,
+         len(list_filter(cells, lambda x: regexp_matches(x, '[^{_WS_CLASS[1:-1]}]'))) > 0 AS filled
+  FROM sheet_grid
+),
+c AS (
+  SELECT sheet, header_row,
+         list_transform(required, lambda x: lower(trim(regexp_replace(x, '{_WS_CLASS}+', ' ', 'g')))) AS wanted
+  FROM sheet_configs
+),
+fit AS (
+  SELECT g.workbook, c.sheet, g.tab, min(g.row_no) AS header_row
+  FROM g, c
+  WHERE len(list_filter(c.wanted, lambda h: len(list_filter(g.plain, lambda x: x = h)) <> 1)) = 0
+  GROUP BY ALL
+),
+source AS (
+  SELECT *, count(*) OVER (PARTITION BY workbook, sheet) AS n,
+         bool_or(tab = sheet) OVER (PARTITION BY workbook, sheet) AS named
+  FROM fit
+),
+chosen AS (
+  SELECT s.workbook, s.sheet, s.tab, s.header_row,
+         (SELECT count(*) FROM g WHERE g.workbook = s.workbook AND g.tab = s.tab
+            AND g.row_no > s.header_row AND g.filled) AS n_rows
+  FROM source s WHERE CASE WHEN named THEN tab = sheet ELSE n = 1 END
+)
+SELECT a.workbook, a.sheet,
+       CASE WHEN a.status = 'success' THEN 'sound' WHEN s.tab IS NULL THEN 'failed' ELSE 'repaired' END AS status,
+       CASE WHEN a.status = 'success' THEN a.sheet ELSE s.tab END AS source_sheet,
+       CASE WHEN a.status = 'success' THEN c.header_row ELSE s.header_row END AS header_row,
+       CASE WHEN a.status = 'success' THEN a.n_rows ELSE CAST(s.n_rows AS BIGINT) END AS n_rows
+FROM audit a JOIN c USING (sheet) LEFT JOIN chosen s USING (workbook, sheet)
+"""
+
 # Landed tabs: (key cell, date cell, amount cell, every text cell in order).
 _TABS = {
     "tattoo_tab": ("nombre", "fecha_tattoo", "precio",
