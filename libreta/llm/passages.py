@@ -1,18 +1,20 @@
 """Repeated passages: bytes of a document that an earlier document already holds.
 
 A byte goes when a string of ``length`` bytes covers it that also starts in a document with a
-smaller id. Finding such strings is a suffix problem: suffixes that agree in their first
-``length`` bytes are neighbours in sorted order. Sorting all suffixes of a corpus at once would
-take many times its size, so they are sorted in buckets, and one block of buckets at a time:
-
-* Each ``length``-byte string is filed under its *anchor*, the ``ANCHOR``-byte string inside it
-  with the least hash. Equal strings have equal anchors, so they land in one bucket, and
-  neighbouring strings mostly share an anchor, so a stretch of text travels once for all of them.
-* A task drops anchors that only one document has. It sorts the remaining strings by a 64-bit
-  hash of their full length, so ties never need a look further into the text, and marks those
-  that a smaller id has too.
-* ``blocks`` passes over the texts each handle one block of buckets, which bounds the disk space
-  for shuffled text.
+smaller id. Finding such strings is a suffix problem: suffixes that agree in their first ``length``
+bytes are neighbours in sorted order. Most repeats are long, so a cover sample settles them first and
+only the suffixes at their edges are sorted:
+
+* Every ``length``-byte string holds a cover sample, the ``ANCHOR``-byte string inside it with the least
+  hash. Neighbouring strings mostly share their sample, and such a *stretch* is one row, not one a byte.
+* Rows are sorted by sample, stretch and id, one block of samples at a time. A stretch that a smaller id
+  has too goes as a whole, however long the repeat is.
+* What is left are first owners. Only where other stretches have the same sample can a part of one be
+  repeated; there the single strings are sorted, in the same way.
+
+Strings and stretches are told apart by 64-bit hashes, and no text is sorted or gathered by its content.
+Each piece of text settles its own repeats before the shuffle, so a passage that a third of all
+documents share sends one row a piece, not one a document. Long texts are read in pieces.
 
 Everything works on UTF-8 bytes; matches never cross documents and are judged on the input.
 
@@ -28,18 +30,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from libreta.llm.batches import bound_arrow_batches, mix, slices, text_bytes
+from libreta.llm.batches import bound_arrow_batches, mix, text_bytes
 from libreta.llm.graphs import stored
 
 ANCHOR = 24
-BUCKETS_A_PARTITION = 4
-SORTED_AT_ONCE = 10_000
-CUT_AT_ONCE = 512 << 10  # bytes; a task's arrays take about a hundred times as much
+PIECE = 256 << 10  # bytes of text that a task handles at once
 NO_ID = 2**63 - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+_HIGH = np.uint64(0xFFFFFFFF00000000)
+ROWS = "sample long, stretch long, id long, key long, a int, b int, gone boolean"
 
 
 @functools.lru_cache(maxsize=4)
@@ -52,114 +55,114 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each position on, from one running sum."""
-    count = len(data) - length + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
-    powers, inverses = _powers(1 << max(20, len(data).bit_length()))
-    codes = mix(np.arange(1, 257, dtype=np.uint64))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data] * powers[:len(data)], dtype=np.uint64)])
-    return mix((sums[length:] - sums[:count]) * inverses[:count])
+class Hashes:
+    """64-bit hashes of any byte ranges of ``data``, from one running sum."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers, self.inverses = _powers(1 << max(19, len(data).bit_length()))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_CODES[data] * powers[:len(data)], out=self.sums[1:])
+
+    def raw(self, length: int) -> np.ndarray:
+        """An unmixed hash of the ``length`` bytes from each position on."""
+        count = max(len(self.sums) - length, 0)
+        return (self.sums[length:] - self.sums[:count]) * self.inverses[:count]
+
+    def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix(mix((self.sums[ends] - self.sums[begins]) * self.inverses[begins]) + (ends - begins).astype(np.uint64))
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text number, first and last window start, anchor hash."""
-    hashes = window_hashes(data, ANCHOR)
+    """Runs of strings with one cover sample: text number, first and last start, hashes of sample and stretch."""
+    hashes = Hashes(data)
+    grams = hashes.raw(ANCHOR)
     width = length - ANCHOR + 1
-    count = len(hashes) - width + 1
-    text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    if count <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    count = len(grams) - width + 1
+    starts = np.zeros(0, np.int64)
+    if count > 0:
+        text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:count]
+        starts = np.flatnonzero(np.arange(count) + length <= offsets[text_of + 1])
+    if not len(starts):
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    least = (grams & _HIGH) | np.arange(len(grams), dtype=np.uint64)
     reach = 1
     while reach * 2 <= width:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     least = np.minimum(least[:count], least[width - reach:width - reach + count])
-    valid = np.arange(count) + length <= offsets[text_of[:count] + 1]
-    starts = np.flatnonzero(valid)
-    if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    anchor, text = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64), text_of[starts]
+    anchor, text = (least[starts] & ~_HIGH).astype(np.int64), text_of[starts]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(text) != 0)]))
-    last = np.append(new[1:], len(starts)) - 1
-    return text[new], starts[new], starts[last], hashes[anchor[new]].view(np.int64)
-
-
-def _cut(length: int, block: int, blocks: int, buckets: int):
-    """Packs the stretches of one block of anchors: one row for each bucket and slice of texts."""
+    first, last, anchor = starts[new], starts[np.append(new[1:], len(starts)) - 1], anchor[new]
+    return text[new], first, last, hashes.of(anchor, anchor + ANCHOR), hashes.of(first, last + length)
+
+
+def _later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which entries have the same hash as one with a smaller id."""
+    order = np.lexsort((ids, hashes))
+    heads = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0])) if len(order) else order
+    out = np.zeros(len(order), bool)
+    out[order] = ids[order] > np.repeat(ids[order][heads], np.diff(np.append(heads, len(order))))
+    return out
+
+
+def _rows(sample: np.ndarray, stretch: np.ndarray, ids: np.ndarray, keys: np.ndarray, begins: np.ndarray,
+          ends: np.ndarray, joined: np.ndarray, block: int, blocks: int) -> pa.RecordBatch:
+    """One block's rows; repeats inside the piece are settled, and neighbours (``joined``) of one fate are one row."""
+    gone = _later(stretch, ids)
+    same = joined[1:] & (gone[1:] == gone[:-1]) & (gone[1:] | (stretch[1:] == stretch[:-1]))
+    new = np.flatnonzero(np.concatenate([[True], ~same])) if len(gone) else np.zeros(0, np.int64)
+    ends = ends[np.append(new[1:], len(gone)) - 1] if len(new) else ends
+    gone, keys = gone[new], keys[new]
+    sample = np.where(gone, keys.view(np.uint64), sample[new].astype(np.uint64))  # settled rows go anywhere
+    own = np.flatnonzero((sample >> np.uint64(7)) % np.uint64(blocks) == block)
+    columns = [sample.view(np.int64), stretch[new].view(np.int64), ids[new], keys, begins[new].astype(np.int32),
+               ends.astype(np.int32), gone]
+    return pa.RecordBatch.from_arrays([pa.array(c[own]) for c in columns],
+                                      ["sample", "stretch", "id", "key", "a", "b", "gone"])
+
+
+def _cut(length: int, block: int, blocks: int):
+    """Texts (id, key, text) to the stretches of one block of cover samples."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, done = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(), 0
-            for part in slices(batch.column(2), CUT_AT_ONCE):
-                data, offsets = text_bytes(part)
-                text, first, last, anchor = stretches(data, offsets, length)
-                place = mix(anchor.view(np.uint64)) % np.uint64(blocks * buckets)
-                own = np.flatnonzero(place // np.uint64(buckets) == block)
-                own = own[np.argsort(place[own], kind="stable")]
-                edges = np.flatnonzero(np.diff(place[own], prepend=np.uint64(2**63))) if len(own) else []
-                rows = []
-                for begin, end in zip(edges, [*edges[1:], len(own)]):
-                    chosen = own[begin:end]
-                    sizes = last[chosen] - first[chosen] + length
-                    ends = np.cumsum(sizes)
-                    at = np.arange(ends[-1]) + np.repeat(first[chosen] - ends + sizes, sizes)
-                    rows.append((int(place[chosen[0]]), anchor[chosen].tobytes(), ids[done + text[chosen]].tobytes(),
-                                 keys[done + text[chosen]].tobytes(),
-                                 (first[chosen] - offsets[text[chosen]]).astype(np.int32).tobytes(),
-                                 sizes.astype(np.uint8).tobytes(), data[at].tobytes()))
-                done += len(part)
-                columns = list(zip(*rows)) or [[]] * 7
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                    ["bucket", "anchor", "id", "key", "start", "size", "bytes"])
+            ids, keys = (batch.column(k).to_numpy() for k in (0, 1))
+            data, offsets = text_bytes(batch.column(2))
+            for begin in range(0, len(data), PIECE):
+                piece = data[begin:begin + PIECE + length - 1]
+                text, first, last, sample, stretch = stretches(piece, np.clip(offsets - begin, 0, len(piece)), length)
+                at = begin - offsets[text]
+                yield _rows(sample, stretch, ids[text], keys[text], first + at, last + at + length,
+                            np.diff(text, prepend=-1) == 0, block, blocks)
 
     return cut
 
 
-def _sort(length: int):
-    """Sorts a bucket's strings and returns the runs of starts that a smaller id has too."""
-    def sort(table: pa.Table) -> pa.Table:
-        def column(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-        anchor, ids, keys = (column(n, np.int64) for n in ("anchor", "id", "key"))
-        start, sizes, data = column("start", np.int32), column("size", np.uint8).astype(np.int64), column("bytes", np.uint8)
-        order = np.lexsort((ids, anchor))
-        heads = np.flatnonzero(np.diff(anchor[order], prepend=anchor[order[0]] - 1))
-        counts = np.diff(np.append(heads, len(order)))
-        several = ids[order][heads] != ids[order][heads + counts - 1]
-        common = order[np.repeat(several, counts)]
-        begins = np.cumsum(sizes) - sizes
-        edges = np.append(np.flatnonzero(np.diff(anchor[common])) + 1, len(common))
-        out, done = [[np.zeros(0, np.int64)] * 3], 0
-        while done < len(common):  # anchors stay whole, and equal strings have one anchor
-            end = int(edges[max(np.searchsorted(edges, done + SORTED_AT_ONCE, "right") - 1,
-                                np.searchsorted(edges, done, "right"))])
-            shared, done = common[done:end], end
-            at = np.arange(sizes[shared].sum()) + np.repeat(
-                begins[shared] - np.cumsum(sizes[shared]) + sizes[shared], sizes[shared])
-            inner = np.cumsum(sizes[shared]) - sizes[shared]
-            windows = sizes[shared] - length + 1
-            owner = np.repeat(np.arange(len(shared)), windows)
-            step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-            hashes = window_hashes(data[at], length)[inner[owner] + step]
-            owners = ids[shared][owner]
-            ranks = np.lexsort((owners, hashes))
-            firsts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[ranks]) != 0]))
-            least = np.repeat(owners[ranks][firsts], np.diff(np.append(firsts, len(ranks))))
-            gone = np.sort(ranks[owners[ranks] > least])
-            if len(gone):
-                new = np.concatenate([[True], (np.diff(owner[gone]) != 0) | (np.diff(step[gone]) != 1)])
-                a, b = gone[new], gone[np.append(np.flatnonzero(new)[1:], len(gone)) - 1]
-                out.append([keys[shared][owner[a]], start[shared][owner[a]] + step[a],
-                            start[shared][owner[b]] + step[b] + length])
-        out = [np.concatenate(column) for column in zip(*out)]
-        return pa.table({"_key": pa.array(out[0], pa.int64()), "a": pa.array(out[1], pa.int64()),
-                         "b": pa.array(out[2], pa.int64())})
-
-    return sort
+def _strings(length: int):
+    """Texts (id, key, text, edges) to the single strings of the stretches that ``edges`` names."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = (batch.column(k).to_numpy() for k in (0, 1))
+            data, offsets = text_bytes(batch.column(2))
+            lists = batch.column(3)
+            owner, spans = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()), lists.flatten()
+            a, b = (spans.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            total = np.cumsum(b - a)
+            edges = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, PIECE), "right")
+            for begin, end in zip(edges, [*edges[1:], len(a)]):
+                if begin == end:
+                    continue
+                size, text, start = (b - a)[begin:end], owner[begin:end], a[begin:end]
+                inner = np.cumsum(size) - size
+                at = np.arange(size.sum()) + np.repeat(offsets[text] + start - inner, size)
+                count = size - length + 1
+                of = np.repeat(np.arange(len(size)), count)
+                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                where = inner[of] + step
+                found = Hashes(data[at]).of(where, where + length)
+                yield _rows(found, found, ids[text][of], keys[text][of], start[of] + step, start[of] + step + length,
+                            np.diff(of, prepend=-1) == 0, 0, 1)
+
+    return strings
 
 
 def merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,22 +173,35 @@ def merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begins[new], reach[np.append(new[1:], len(begins)) - 1] if len(new) else reach
 
 
-def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50,
-                   blocks: int = 4) -> DataFrame:
-    """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
-    spark = df.sparkSession
-    bound_arrow_batches(spark)
-    key = F.xxhash64(F.col(doc_id), F.col(text))
-    rows = df.select(F.coalesce(F.col(doc_id), F.lit(NO_ID)).alias("id"), key.alias("key"), F.col(text).alias("text"))
-    buckets = BUCKETS_A_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = "bucket long, anchor binary, id binary, key binary, start binary, size binary, bytes binary"
+def _judged(rows: DataFrame) -> DataFrame:
+    """Sort the rows by sample, stretch and id, and mark those that a smaller id has too as gone."""
+    order = Window.partitionBy("sample", "stretch").orderBy("id")
+    return rows.repartition("sample").withColumn("gone", F.col("gone") | (F.col("id") > F.first("id").over(order)))
+
+
+def repeated_runs(rows: DataFrame, length: int, blocks: int) -> DataFrame:
+    """``key, a, b`` of byte runs that a smaller id has too, from ``id, key, text``; runs may overlap."""
+    every = Window.partitionBy("sample")
     found = None
     for block in range(blocks):
-        part = stored(rows.mapInArrow(_cut(length, block, blocks, buckets), schema).groupBy("bucket")
-                      .applyInArrow(_sort(length), "_key long, a long, b long").distinct()
-                      .groupBy("_key").agg(F.collect_list(F.struct("a", "b")).alias("runs")))
+        judged = _judged(rows.mapInArrow(_cut(length, block, blocks), ROWS))
+        several = (F.min("stretch").over(every) < F.max("stretch").over(every)) & (
+            F.min("id").over(every) < F.max("id").over(every))
+        part = stored(judged.withColumn("several", several).where("gone or several").select("key", "a", "b", "gone"))
         found = part if found is None else found.unionByName(part)
-    runs = found.groupBy("_key").agg(F.flatten(F.collect_list("runs")).alias("_runs"))
+    edges = found.where("not gone").groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("edges"))
+    strings = rows.join(edges, "key").select("id", "key", "text", "edges").mapInArrow(_strings(length), ROWS)
+    return found.where("gone").unionByName(stored(_judged(strings).where("gone").select("key", "a", "b", "gone"))).drop("gone")
+
+
+def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50,
+                   blocks: int = 2) -> DataFrame:
+    """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
+    bound_arrow_batches(df.sparkSession)
+    key = F.xxhash64(F.col(doc_id), F.col(text))
+    rows = df.select(F.coalesce(F.col(doc_id), F.lit(NO_ID)).cast("long").alias("id"), key.alias("key"), F.col(text).alias("text"))
+    runs = repeated_runs(rows, length, blocks).groupBy(F.col("key").alias("_key")).agg(
+        F.collect_set(F.struct("a", "b")).alias("_runs"))
     kind = pa.struct([("kept", pa.binary()), ("n", pa.int64()), ("gone", pa.int64()), ("spans", pa.int64())])
 
     @F.arrow_udf("struct<kept:binary,n:bigint,gone:bigint,spans:bigint>")
