@@ -42,7 +42,7 @@ NO_ID = 2**63 - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _HIGH = np.uint64(0xFFFFFFFF00000000)
-ROWS = "sample long, stretch long, id long, key long, a int, b int, gone boolean"
+ROWS = "sample long, stretch long, id long, key long, a int, size int, gone boolean"
 
 
 @functools.lru_cache(maxsize=4)
@@ -115,10 +115,11 @@ def _rows(sample: np.ndarray, stretch: np.ndarray, ids: np.ndarray, keys: np.nda
     gone, keys = gone[new], keys[new]
     sample = np.where(gone, keys.view(np.uint64), sample[new].astype(np.uint64))  # settled rows go anywhere
     own = np.flatnonzero((sample >> np.uint64(7)) % np.uint64(blocks) == block)
-    columns = [sample.view(np.int64), stretch[new].view(np.int64), ids[new], keys, begins[new].astype(np.int32),
-               ends.astype(np.int32), gone]
+    stretch = np.where(sample == stretch[new], np.uint64(0), stretch[new])  # single strings need one hash only
+    columns = [sample.view(np.int64), stretch.view(np.int64), ids[new], keys, begins[new].astype(np.int32),
+               (ends - begins[new]).astype(np.int32), gone]
     return pa.RecordBatch.from_arrays([pa.array(c[own]) for c in columns],
-                                      ["sample", "stretch", "id", "key", "a", "b", "gone"])
+                                      ["sample", "stretch", "id", "key", "a", "size", "gone"])
 
 
 def _cut(length: int, block: int, blocks: int):
@@ -176,7 +177,8 @@ def merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _judged(rows: DataFrame) -> DataFrame:
     """Sort the rows by sample, stretch and id, and mark those that a smaller id has too as gone."""
     order = Window.partitionBy("sample", "stretch").orderBy("id")
-    return rows.repartition("sample").withColumn("gone", F.col("gone") | (F.col("id") > F.first("id").over(order)))
+    return rows.repartition("sample").withColumn("b", F.col("a") + F.col("size")).withColumn(
+        "gone", F.col("gone") | (F.col("id") > F.first("id").over(order)))
 
 
 def repeated_runs(rows: DataFrame, length: int, blocks: int) -> DataFrame:
