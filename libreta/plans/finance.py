@@ -108,27 +108,22 @@ def seasonality(sales: DataFrame) -> DataFrame:
     its first and last sales month, and whose revenue is not zero, count;
     empty months are 0.0. A month's index in a year is 12 x its revenue over
     the year's; ``label`` is 'strong' when the index exceeds 1 in every year,
-    'weak' when it is below 1 in every year, else 'mixed'. Every window here
-    spans at most twelve months of one workbook.
+    'weak' when it is below 1 in every year, else 'mixed'. Sales are added up
+    once; all later steps work on the few months of a workbook.
     """
-    dated = sales.filter(F.col("transaction_date").isNotNull())
+    dated = sales.filter(F.col("transaction_date").isNotNull() & F.col("workbook").isNotNull())
     monthly = (dated.groupBy("workbook", month_of("transaction_date").alias("month"))
                .agg(money_sum("price_clp").alias("revenue")))
-    bounds = monthly.groupBy("workbook").agg(F.min("month").alias("lo"),
-                                             F.max("month").alias("hi"))
-    first_year = F.when(F.month("lo") == 1, F.year("lo")).otherwise(F.year("lo") + 1)
-    last_year = F.when(F.month("hi") == 12, F.year("hi")).otherwise(F.year("hi") - 1)
-    spine = (bounds.select("workbook", first_year.alias("y0"), last_year.alias("y1"))
-             .filter(F.col("y1") >= F.col("y0"))
-             .select("workbook", F.explode(F.sequence("y0", "y1")).alias("year"))
-             .select("workbook", "year",
-                     F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
-             .withColumn("month", F.make_date("year", "month_of_year", F.lit(1))))
-    filled = (spine.join(monthly, ["workbook", "month"], "left")
-              .withColumn("revenue", F.coalesce("revenue", F.lit(0.0))))
-    year_total = F.sum("revenue").over(Window.partitionBy("workbook", "year"))
-    indexed = (filled.withColumn("year_revenue", year_total)
-               .filter(F.col("year_revenue") != 0)
+    whole = Window.partitionBy("workbook")
+    bounded = monthly.withColumn("lo", F.min("month").over(whole)).withColumn("hi", F.max("month").over(whole))
+    full = (F.make_date(F.year("month"), F.lit(1), F.lit(1)) >= F.col("lo")) & (
+        F.make_date(F.year("month"), F.lit(12), F.lit(1)) <= F.col("hi"))
+    years = (bounded.filter(full).groupBy("workbook", F.year("month").alias("year"))
+             .agg(F.sum("revenue").alias("year_revenue"),
+                  F.map_from_entries(F.collect_list(F.struct(F.month("month"), "revenue"))).alias("by_month"))
+             .filter(F.col("year_revenue") != 0))
+    indexed = (years.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
+               .withColumn("revenue", F.coalesce(F.col("by_month")[F.col("month_of_year")], F.lit(0.0)))
                .withColumn("idx", F.lit(12.0) * F.col("revenue") / F.col("year_revenue")))
     out = indexed.groupBy("workbook", "month_of_year").agg(
         F.count(F.lit(1)).alias("n_years"),
