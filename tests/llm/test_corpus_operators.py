@@ -166,7 +166,7 @@ def test_leaks_of_items_full_of_numbers(spark):
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(0)
     grid = np.round(rng.normal(size=(600, 16)), 3)
-    grid[100:140] = grid[100]
+    grid[100:140] = 5 * grid[100]  # equal vectors that are each other's nearest
     rows = [(k, v.tolist()) for k, v in enumerate(grid)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16),
                                                             (903, [None] * 16), (904, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
@@ -179,7 +179,8 @@ def test_neighbours_recall_and_ties(spark):
         best = [k for k in np.lexsort((np.arange(600), -scores)) if k != q][:10]
         hits += len(set(best) & set(got[q]))
     assert hits >= 0.9 * 10 * 30
-    assert got[100] == list(range(101, 111)) or (grid @ grid[100]).argmax() != 100
+    assert got[100] == list(range(101, 111)) and got[120] == list(range(100, 110))
+    assert neighbours.search(table.limit(0), F.col("vec_id") % 20 == 0, k=10).count() == 0
 
 
 def test_main_text_drops_template_and_roles(spark):
