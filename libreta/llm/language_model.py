@@ -5,8 +5,8 @@ tokens. The model's classes are the end, the most frequent words, and one class
 of other words with the same hashed ending, which tells languages and word forms apart. The
 representations of the two classes before a token are combined linearly, and their products
 with all classes' vectors give the scores of the next class. Training is by noise-contrastive
-estimation in numpy: tasks train on their share of the class trigrams of the whole corpus, and
-their parameters are averaged after each round. Batched matrix products over all contexts then
+estimation in numpy: tasks draw a fixed number of samples from their share of the class trigrams
+counted over the whole corpus, and their parameters are averaged after each round. Batched matrix products over all contexts then
 give normalised probabilities once, and scoring a text looks them up.
 
 Within a class of other words, a word has the probability (count + 1) / (tokens + words + 1) of
@@ -15,7 +15,8 @@ Counts of frequent words travel to the tasks: at most ``1 / HEAD_SHARE`` words c
 of ``HEAD_SHARE`` of the tokens each. The other words of a text meet their counts in a join.
 
 Defined cases: null and empty texts are one end of text. Without training rows, all classes are
-about equally likely. Output columns replace columns of the same name; rows and others stay.
+about equally likely. Output columns replace columns of the same name, and a text column named ``text``
+is left out of the result; rows and other columns stay.
 """
 
 from __future__ import annotations
