@@ -238,3 +238,16 @@ def test_stored_snapshot_rebuilds_a_staged_tab(spark, small, tmp_path):
         F.col("extracted_at") < F.lit("2026-07-31").cast("timestamp"))
     rebuilt, expected = staging.stage_tattoos(kept), staging.stage_tattoos(versions)
     assert rebuilt.exceptAll(expected).count() == 0 and expected.exceptAll(rebuilt).count() == 0
+
+
+def _as_folders(spark, tables_dir, folder):
+    """The landed tabs again, each stored by Spark as a folder of part files."""
+    for spec in ALL_TABS:
+        read_tab(spark, tables_dir, spec).repartition(3).write.parquet(f"{folder}/{spec.tab}.parquet")
+    return str(folder)
+
+
+def test_cashflow_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
+    stored = _as_folders(spark, small, tmp_path)
+    assert_same_rows(spark_rows(jobs.stream_cashflow_ledger(spark, stored)), spark_rows(jobs.cashflow_ledger(spark, small)))
+    assert jobs.stream_extract_stats(spark, stored).count() == jobs.extract_stats(spark, small).count()
