@@ -2,15 +2,18 @@
 
 A replicate counts every sale k times, k being drawn from the Poisson distribution with mean 1,
 and computes the figure anew. The draws are hashes of the sale and the replicate's number, so reruns
-give the same ranges. Replicate 0 counts every sale once, which is the figure itself. All replicates
-are summed in one aggregation, pre-combined in every task; only sums are shuffled.
+give the same ranges. Replicate 0 counts every sale once, which is the figure itself. Sales are
+brought together by group first, then every task draws and sums all replicates of a few hundred sales at
+once; a group of any size is split over tasks, whose sums are added up.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +23,56 @@ from libreta.plans.clients import money_sum
 REPLICATES = 1000
 ENDS = (0.05, 0.95)
 LEAST_SALES = 5
+SALES_AT_ONCE = 500
 # chances of at most 0, 1, 2, ... counts; more than 12 have a chance below 1e-10
 AT_MOST = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(12)]
 
 
-def replicated(sales: DataFrame, sale: list[str], amount: str, replicates: int = REPLICATES) -> DataFrame:
-    """Each sale once per replicate: ``replicate`` and ``weighed``, the amount times its count there.
+def _draws(seeds: np.ndarray, replicates: int) -> np.ndarray:
+    """How often each sale (row) counts in each replicate (column): xxHash64 of the number, seeded by the sale."""
+    number = np.arange(replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B185EBCA87)
+    h = (seeds.astype(np.uint64) + np.uint64(0x27D4EB2F165667C5 + 4))[:, None] ^ number
+    h = (h << np.uint64(23) | h >> np.uint64(41)) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(0x165667B19E3779F9)
+    h = (h ^ h >> np.uint64(33)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    h = (h ^ h >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
+    drawn = ((h ^ h >> np.uint64(32)) >> np.uint64(11)).view(np.int64)
+    counts = (drawn >= math.ceil(AT_MOST[0] * 2**53)).view(np.uint8)
+    for limit in AT_MOST[1:4]:
+        counts += drawn >= math.ceil(limit * 2**53)
+    rare = np.nonzero(counts == 4)  # one draw in 50
+    counts[rare] += np.searchsorted([math.ceil(x * 2**53) for x in AT_MOST[4:]], drawn[rare], "right").astype(np.uint8)
+    counts[:, 0] = 1
+    return counts
+
+
+def replicate_sums(sales: DataFrame, group: list[str], sale: list[str], amount: str,
+                   replicates: int = REPLICATES) -> DataFrame:
+    """Per group: ``n`` sales and ``revenue``, the sum of ``amount`` in every replicate from 0 on.
 
     ``sale`` names the columns that identify a sale.
     """
-    each = sales.withColumn("_sale", F.xxhash64(*sale)).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
-    drawn = F.shiftrightunsigned(F.xxhash64("_sale", "replicate"), 11) / F.lit(2.0**53)
-    count = reduce(lambda a, b: a + b, [(drawn >= limit).cast("int") for limit in AT_MOST])
-    return each.withColumn("weighed", F.col(amount) * F.when(F.col("replicate") == 0, 1).otherwise(count)).drop("_sale")
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), SALES_AT_ONCE):
+                part = frame.iloc[at:at + SALES_AT_ONCE]
+                new = (part[group] != part[group].shift()).any(axis=1).to_numpy()
+                new[0] = True
+                starts = np.flatnonzero(new)
+                weighed = _draws(part["_seed"].to_numpy(), replicates) * part["_amount"].to_numpy()[:, None]
+                yield part[group].iloc[starts].assign(
+                    n=np.diff(starts, append=len(part)), revenue=list(np.add.reduceat(weighed, starts, axis=0)))
+
+    rows = sales.select(*group, F.xxhash64(F.xxhash64(*sale)).alias("_seed"), F.col(amount).cast("double").alias("_amount"))
+    keys = ", ".join(f"{name} {kind}" for name, kind in rows.select(*group).dtypes)
+    parts = rows.hint("rebalance", *group).sortWithinPartitions(*group).mapInPandas(
+        sums, f"{keys}, n bigint, revenue array<double>")
+    return parts.groupBy(*group).agg(F.sum("n").alias("n"), _added(F.collect_list("revenue")).alias("revenue"))
+
+
+def _added(arrays: Column) -> Column:
+    """The sum of arrays of equal length, element by element."""
+    return F.aggregate(F.slice(arrays, 2, F.size(arrays)), F.get(arrays, F.lit(0)),
+                       lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
 
 
 def _range(value: Column) -> Column:
@@ -53,9 +92,9 @@ def campaign_roas_ranges(tattoos: DataFrame, campaigns: DataFrame) -> DataFrame:
     sold = tattoos.filter("price_clp is not null").select(
         "workbook", "row_no", "acquisition_channel", "tattoo_date", "price_clp").join(
         days, ["workbook", "acquisition_channel", "tattoo_date"])
-    sums = (replicated(sold.select("campaign_id", "workbook", "row_no", "price_clp"), ["workbook", "row_no"], "price_clp")
-            .groupBy("campaign_id", "replicate").agg(F.sum("weighed").alias("revenue")))
-    ranges = sums.groupBy("campaign_id").agg(_range(F.col("revenue")).alias("_r"))
+    sums = replicate_sums(sold, ["campaign_id"], ["workbook", "row_no"], "price_clp")
+    ranges = (sums.select("campaign_id", F.posexplode("revenue").alias("replicate", "revenue"))
+              .groupBy("campaign_id").agg(_range(F.col("revenue")).alias("_r")))
     out = campaign_roas(tattoos, campaigns).join(ranges, "campaign_id", "left")
 
     def end(at: int) -> Column:
@@ -88,18 +127,19 @@ def seasonality_ranges(sales: DataFrame) -> DataFrame:
     dated = sales.filter(F.col("transaction_date").isNotNull())
     used = dated.filter(F.col("price_clp").isNotNull()).withColumn("year", F.year("transaction_date")).join(
         _full_years(dated), ["workbook", "year"])
-    month, months = F.month("transaction_date"), range(1, 13)
-    sums = replicated(used.select("workbook", "business_line", "row_no", month.alias("m"), "price_clp"),
-                      ["workbook", "business_line", "row_no"], "price_clp").groupBy("workbook", "replicate").agg(
-        F.sum("weighed").alias("total"),
-        F.array(*[money_sum(F.when(F.col("m") == k, F.col("weighed"))) for k in months]).alias("revenue"),
-        F.array(*[F.count_if(F.col("m") == k) for k in months]).alias("n"))
-    indexed = sums.filter("total > 0").select(
-        "workbook", "replicate", F.posexplode(F.arrays_zip("revenue", "n")).alias("at", "month"), "total").withColumn(
-        "index", 12 * F.col("month.revenue") / F.col("total"))
+    sums = replicate_sums(used.withColumn("m", F.month("transaction_date")), ["workbook", "m"],
+                          ["workbook", "business_line", "row_no"], "price_clp")
+    books = sums.groupBy("workbook").agg(F.map_from_entries(F.collect_list(F.struct(
+        "m", F.struct("n", "revenue")))).alias("sold"), _added(F.collect_list("revenue")).alias("total"))
+    each = (books.select("workbook", "total", "sold", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
+            .withColumn("month", F.try_element_at("sold", F.col("month_of_year"))))
+    indexed = each.select("workbook", "month_of_year", F.coalesce("month.n", F.lit(0)).alias("n"), F.posexplode(
+        F.arrays_zip("total", F.coalesce("month.revenue", F.transform("total", lambda _: F.lit(0.0))).alias("revenue"))
+    ).alias("replicate", "sums")).filter("sums.total > 0").withColumn(
+        "index", 12 * F.col("sums.revenue") / F.col("sums.total"))
     own = F.col("replicate") == 0
-    out = indexed.groupBy("workbook", (F.col("at") + 1).alias("month_of_year")).agg(
-        F.max(F.when(own, F.col("month.n"))).alias("n_sales"), F.max(F.when(own, F.col("index"))).alias("month_index"),
+    out = indexed.groupBy("workbook", "month_of_year").agg(
+        F.max(F.when(own, F.col("n"))).alias("n_sales"), F.max(F.when(own, F.col("index"))).alias("month_index"),
         _range(F.col("index")).alias("_r")).filter(F.col("month_index").isNotNull())
     low, high = F.col("_r")[0], F.col("_r")[1]
     label = (F.when(F.col("n_sales") < LEAST_SALES, "unclear").when(low > 1, "strong").when(high < 1, "weak")

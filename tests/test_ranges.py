@@ -54,3 +54,14 @@ def test_seasonality_ranges_cover_new_replicates(spark):
         assert n == 12 and abs(index - 12 * price[month == m].sum() / price.sum()) < 1e-9
         assert _fits(low, high, 12 * weights[:, month == m].sum(axis=1) / weights.sum(axis=1))
     assert first[11][-1] == "strong"
+
+
+def test_replicates_of_a_large_group_are_summed_in_parts(spark):
+    sales = spark.range(1700).selectExpr("if(id < 1600, 'a', 'b') AS g", "id", "cast(id % 7 AS double) AS price")
+    sums = ranges.replicate_sums(sales, ["g"], ["id"], "price", replicates=50)
+    assert "Generate" not in sums._jdf.queryExecution().optimizedPlan().toString()  # no row per sale and replicate
+    price = np.arange(1700) % 7
+    for row in sums.collect():
+        own = price[:1600] if row["g"] == "a" else price[1600:]
+        assert (row["n"], row["revenue"][0], len(row["revenue"])) == (len(own), own.sum(), 51)
+        assert abs(np.mean(row["revenue"][1:]) / own.sum() - 1) < 0.1
