@@ -65,3 +65,10 @@ def test_replicates_of_a_large_group_are_summed_in_parts(spark):
         own = price[:1600] if row["g"] == "a" else price[1600:]
         assert (row["n"], row["revenue"][0], len(row["revenue"])) == (len(own), own.sum(), 51)
         assert abs(np.mean(row["revenue"][1:]) / own.sum() - 1) < 0.1
+
+
+def test_campaign_sums_do_not_shuffle_a_row_for_each_replicate(spark):
+    sales = spark.createDataFrame([(1, 7, 10.0), (1, 8, 5.0), (2, 9, 1.0)], "campaign_id long, row_no long, price double")
+    sums = ranges.replicate_sums(sales, ["campaign_id"], ["row_no"], "price", replicates=20)
+    rows = {r["campaign_id"]: (r["n"], r["revenue"][0], len(r["revenue"])) for r in sums.collect()}
+    assert rows == {1: (2, 15.0, 21), 2: (1, 1.0, 21)} and sums.count() == 2
