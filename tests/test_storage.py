@@ -251,3 +251,8 @@ def test_cashflow_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
     stored = _as_folders(spark, small, tmp_path)
     assert_same_rows(spark_rows(jobs.stream_cashflow_ledger(spark, stored)), spark_rows(jobs.cashflow_ledger(spark, small)))
     assert jobs.stream_extract_stats(spark, stored).count() == jobs.extract_stats(spark, small).count()
+
+
+def test_pnl_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
+    stored = _as_folders(spark, small, tmp_path)
+    assert_same_rows(spark_rows(jobs.stream_monthly_pnl(spark, stored)), spark_rows(jobs.build_monthly_pnl(spark, small)))
