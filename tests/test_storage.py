@@ -256,3 +256,8 @@ def test_cashflow_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
 def test_pnl_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
     stored = _as_folders(spark, small, tmp_path)
     assert_same_rows(spark_rows(jobs.stream_monthly_pnl(spark, stored)), spark_rows(jobs.build_monthly_pnl(spark, small)))
+
+
+def test_sales_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
+    stored = _as_folders(spark, small, tmp_path)
+    assert_same_rows(spark_rows(jobs.stream_sales_ledger(spark, stored)), spark_rows(jobs.sales_ledger(spark, small)))
