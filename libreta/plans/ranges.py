@@ -75,9 +75,20 @@ def _added(arrays: Column) -> Column:
                        lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
 
 
-def _range(value: Column) -> Column:
-    """The 5% and 95% points of the replicates' values."""
-    return F.percentile(F.when(F.col("replicate") > 0, value), F.array(*map(F.lit, ENDS)))
+def _with_range(df: DataFrame, values: str) -> DataFrame:
+    """Add ``_r``, the 5% and 95% points of the replicates in the array ``values``, without its NULLs.
+
+    Each row's array is sorted by itself, so the replicates never become rows.
+    """
+    drawn = F.slice(values, 2, F.greatest(F.size(values), F.lit(1)))
+    ordered = df.withColumn("_ordered", F.sort_array(F.filter(drawn, lambda x: x.isNotNull())))
+
+    def point(share: float) -> Column:
+        at = (F.size("_ordered") - 1) * F.lit(share)
+        below, above = F.get("_ordered", F.floor(at).cast("int")), F.get("_ordered", F.ceil(at).cast("int"))
+        return below + (above - below) * (at - F.floor(at))
+
+    return ordered.withColumn("_r", F.array(*map(point, ENDS))).drop("_ordered")
 
 
 def campaign_roas_ranges(tattoos: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -93,8 +104,7 @@ def campaign_roas_ranges(tattoos: DataFrame, campaigns: DataFrame) -> DataFrame:
         "workbook", "row_no", "acquisition_channel", "tattoo_date", "price_clp").join(
         days, ["workbook", "acquisition_channel", "tattoo_date"])
     sums = replicate_sums(sold, ["campaign_id"], ["workbook", "row_no"], "price_clp")
-    ranges = (sums.select("campaign_id", F.posexplode("revenue").alias("replicate", "revenue"))
-              .groupBy("campaign_id").agg(_range(F.col("revenue")).alias("_r")))
+    ranges = _with_range(sums, "revenue").select("campaign_id", "_r")
     out = campaign_roas(tattoos, campaigns).join(ranges, "campaign_id", "left")
 
     def end(at: int) -> Column:
@@ -133,14 +143,11 @@ def seasonality_ranges(sales: DataFrame) -> DataFrame:
         "m", F.struct("n", "revenue")))).alias("sold"), _added(F.collect_list("revenue")).alias("total"))
     each = (books.select("workbook", "total", "sold", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
             .withColumn("month", F.try_element_at("sold", F.col("month_of_year"))))
-    indexed = each.select("workbook", "month_of_year", F.coalesce("month.n", F.lit(0)).alias("n"), F.posexplode(
-        F.arrays_zip("total", F.coalesce("month.revenue", F.transform("total", lambda _: F.lit(0.0))).alias("revenue"))
-    ).alias("replicate", "sums")).filter("sums.total > 0").withColumn(
-        "index", 12 * F.col("sums.revenue") / F.col("sums.total"))
-    own = F.col("replicate") == 0
-    out = indexed.groupBy("workbook", "month_of_year").agg(
-        F.max(F.when(own, F.col("n"))).alias("n_sales"), F.max(F.when(own, F.col("index"))).alias("month_index"),
-        _range(F.col("index")).alias("_r")).filter(F.col("month_index").isNotNull())
+    revenue = F.coalesce("month.revenue", F.transform("total", lambda _: F.lit(0.0)))
+    indexed = each.select("workbook", "month_of_year", F.coalesce("month.n", F.lit(0)).alias("n_sales"), F.zip_with(
+        "total", revenue, lambda total, own: F.when(total > 0, 12 * own / total)).alias("index"))
+    out = _with_range(indexed.withColumn("month_index", F.get("index", F.lit(0))).filter(
+        F.col("month_index").isNotNull()), "index")
     low, high = F.col("_r")[0], F.col("_r")[1]
     label = (F.when(F.col("n_sales") < LEAST_SALES, "unclear").when(low > 1, "strong").when(high < 1, "weak")
              .otherwise("unclear"))

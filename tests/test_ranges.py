@@ -72,3 +72,12 @@ def test_campaign_sums_do_not_shuffle_a_row_for_each_replicate(spark):
     sums = ranges.replicate_sums(sales, ["campaign_id"], ["row_no"], "price", replicates=20)
     rows = {r["campaign_id"]: (r["n"], r["revenue"][0], len(r["revenue"])) for r in sums.collect()}
     assert rows == {1: (2, 15.0, 21), 2: (1, 1.0, 21)} and sums.count() == 2
+
+
+def test_range_of_each_rows_replicates(spark):
+    rows = [(1, [9.0, 5.0, 1.0, 4.0]), (2, [9.0, 7.0]), (3, [9.0]), (4, [9.0, None, 3.0, 2.0])]
+    out = ranges._with_range(spark.createDataFrame(rows, "g int, v array<double>"), "v")
+    got = {r["g"]: r["_r"] for r in out.collect()}
+    for g, values in ((1, [5, 1, 4]), (2, [7]), (4, [3, 2])):
+        assert np.allclose(got[g], np.percentile(values, [5, 95]))
+    assert got[3] == [None, None]
