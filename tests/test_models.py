@@ -80,3 +80,8 @@ def test_segments_label_every_client(spark, small):
     assert seg.count() == churn.count()
     assert {r[0] for r in seg.select("segment_label").distinct().collect()} <= \
         {"core", "regular", "occasional", "lapsed"}
+
+
+def test_segments_read_stored_features(spark, small):
+    segments = jobs.client_segments(spark, small)
+    assert "Exchange" not in segments._jdf.queryExecution().executedPlan().toString()
