@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from libreta import jobs
 from libreta.functions import email_key, instagram_key, phone_key, rut_key
-from libreta.plans import people
+from libreta.plans import people, scores
 
 
 def test_distinct_clients_estimate_within_bound(spark, medium):
@@ -99,3 +99,20 @@ def test_a_long_chain_of_shared_contacts_is_one_person(spark):
     edges = spark.createDataFrame([("w", f"n{k:03d}", f"c{j}") for k in range(200) for j in (k, k + 1)],
                                   "workbook string, client_name string, contact string")
     assert people.connected_names(spark, names, edges).select("label").distinct().count() == 1
+
+
+def test_names_without_a_shared_contact_stay_themselves(spark):
+    names = spark.createDataFrame([("w", n) for n in "abcd"], "workbook string, client_name string")
+    edges = spark.createDataFrame([("w", "b", "x"), ("w", "a", "x"), ("w", "c", "y"), ("v", "d", "x")],
+                                  "workbook string, client_name string, contact string")
+    labels = people.connected_names(spark, names, edges)
+    assert {r["client_name"]: r["label"] for r in labels.collect()} == {"a": "a", "b": "a", "c": "c", "d": "d"}
+
+
+def test_distinct_clients_of_few_and_unnamed_rows(spark):
+    rows = [("w", n) for n in ("Ana", "Ana", "", None)] + [("v", None)]
+    sales = spark.createDataFrame(rows, "workbook string, client_name string").withColumn(
+        "transaction_date", F.lit("2024-03-05").cast("date"))
+    out = scores.approx_distinct_clients_monthly(sales)
+    assert {r["workbook"]: (r["n_transactions"], r["n_clients_approx"]) for r in out.collect()} == {"w": (4, 2), "v": (1, 0)}
+    assert "hllsketchagg" in out._jdf.queryExecution().toString().replace("_", "").lower()
