@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from libreta import jobs
 from libreta.plans import audits, pipeline, staging
 from libreta.sources import lake, snapshots
-from libreta.sources.tabs import ALL_TABS, TATTOOS, read_tab
+from libreta.sources.tabs import ALL_TABS, TATTOOS, read_tab, tab_schema
 from libreta.streaming import ledgers as streams
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -261,3 +261,14 @@ def test_pnl_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
 def test_sales_stream_reads_tabs_stored_as_folders(spark, small, tmp_path):
     stored = _as_folders(spark, small, tmp_path)
     assert_same_rows(spark_rows(jobs.stream_sales_ledger(spark, stored)), spark_rows(jobs.sales_ledger(spark, small)))
+
+
+def test_one_pass_over_versions_gives_the_snapshot_of_every_day(spark):
+    seen = [(1, 1, "a"), (1, 3, "b"), (1, 3, "b"), (2, 2, "a"), (2, 3, ""), (3, 4, "a"), (4, 5, "a"), (5, 1, "a"), (5, 2, "b")]
+    rows = [("w", n, dt.datetime(2024, 3, day, 12, tzinfo=dt.timezone.utc), *[text] * len(TATTOOS.cells)) for n, day, text in seen]
+    tab = spark.createDataFrame(rows, tab_schema(TATTOOS)).coalesce(1)
+    shared = audits.snapshot_versions(tab, TATTOOS, "2024-03-02", "2024-03-04").select("row_no", "nombre", "seen", "replaced").collect()
+    for day, expected in ((2, [(1, "a"), (2, "a"), (5, "b")]), (3, [(1, "b"), (5, "b")]), (4, [(1, "b"), (3, "a"), (5, "b")])):
+        on = dt.date(2024, 3, day)
+        assert sorted((r["row_no"], r["nombre"]) for r in shared
+                      if r["seen"] <= on and (r["replaced"] is None or r["replaced"] > on)) == expected
