@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from libreta.llm import (byte_bpe, decontaminate, language_model, main_text, minhash, neighbours, passages,
+from libreta.llm import (byte_bpe, decontaminate, labels, language_model, main_text, minhash, neighbours, passages,
                          personal_data, quality, toxicity)
 from libreta.llm.queries import RANKS_FILE
 
@@ -268,6 +268,23 @@ def test_classifiers_rank_held_out_documents(spark, tables_root, docs, empty, op
     assert operator.score(empty, none).count() == 0
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    # made-up texts: each of 5000 words is in two texts of one label only, far more than one part holds
+    rows = spark.range(20_000).selectExpr("id as doc_id", "concat('word', id % 10000) as text", "int(id % 2) as toxic")
+    known = labels.known_labels(rows, "toxic")
+    parts = labels.labelled_parts(rows, rows, "toxic", F.length)
+    assert parts.count() == known.count() > 15_000
+    sizes = [r["count"] for r in parts.where("part >= 0").groupBy("part").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.2 * labels.PART_ROWS
+    seen = labels.add_up(parts, (2, 1), lambda batches: sum(
+        np.bincount(b["label"].to_numpy(), minlength=2)[:, None] for b in batches) + np.zeros((2, 1)))
+    assert seen.sum() == known.count() and seen[1, 0] == known.where("label = 1").count()
+    monkeypatch.setattr(toxicity, "ROUNDS", 1)
+    scores = toxicity.score(rows, toxicity.fit(rows, rows)).where("doc_id < 10000")
+    caught = scores.where("(toxicity >= 0.5) = (toxic = 1)").count()
+    assert caught > 9_000
+
+
 def test_sketches_fill_every_coordinate():
     hashes, begins = minhash.shingles(pa.array(["one", "a b c d e f g", BASE]), 5)
     sketches = minhash.sketch(hashes, begins)
