@@ -38,9 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "raw"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "raw")
     first = groups.groupBy("component_key", wordless.alias("wordless")).agg(F.min(order).alias("first")).select(
-        F.col("first.doc_id").alias("_id"), F.col("first.raw").alias("_raw"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_raw")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+        F.xxhash64("first.doc_id", "first.raw").alias("_row"))
+    # one key for the join and for repeated rows, so that the texts are shuffled once
+    kept = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64("text"))).join(first.hint("merge"), "_row", "left_semi")
+    return kept.dropDuplicates(["_row", "doc_id", "text"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -268,6 +268,13 @@ def test_classifiers_rank_held_out_documents(spark, tables_root, docs, empty, op
     assert operator.score(empty, none).count() == 0
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, docs):
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Exchange" not in plan.split("Join")[0]
+    assert kept.where("doc_id = 3").count() == 0 and kept.where("doc_id is null").count() == 1
+
+
 def test_every_labelled_text_is_learned_from(spark, monkeypatch):
     # made-up texts: each of 5000 words is in two texts of one label only, far more than one part holds
     rows = spark.range(20_000).selectExpr("id as doc_id", "concat('word', id % 10000) as text", "int(id % 2) as toxic")
