@@ -11,7 +11,7 @@ as a delta, so a daily run writes and shuffles one day of data, not the
 whole table. Every ``compact_every`` deltas, a compaction writes a new base
 holding only the latest version per key. Readers take the newest base and
 the deltas committed after it, and pick the latest version per key (one
-shuffle, with a map-side group limit). Commit records carry the last
+shuffle, then a sort of each task's share). Commit records carry the last
 extract day covered, so a restarted run resumes after it, and a day merged
 twice changes nothing.
 """

@@ -1,10 +1,11 @@
-"""Physical plans: pruned scans, map-side limits, no Python in the core models, no cross joins."""
+"""Physical plans: pruned scans, sorts after the shuffle, no Python in the core models, no cross joins."""
 
 from __future__ import annotations
 
 import pytest
 
 from libreta import jobs
+from libreta.operators.merge import merge_latest
 
 
 def _plan(df) -> str:
@@ -35,8 +36,18 @@ def test_no_cartesian_or_nested_loop_joins(spark, small, name):
 
 def test_current_version_limits_before_the_shuffle(spark, small):
     plan = _plan(jobs.stage_tattoos(spark, small))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "WindowGroupLimit" in plan and "Final" in plan
     assert plan.count("Exchange") == 1
+    assert "WindowGroupLimit" not in plan[plan.index("Exchange"):]
+
+
+def test_merged_state_is_not_sorted_before_the_shuffle(spark):
+    versions = spark.createDataFrame([("wb", 1, 1, "old"), ("wb", 1, 2, "new"), ("wb", 2, 1, "only")],
+                                     "workbook string, row_no int, extracted_at int, cell string")
+    latest = merge_latest(None, versions, ["workbook", "row_no"])
+    assert sorted(r["cell"] for r in latest.collect()) == ["new", "only"]
+    plan = _plan(merge_latest(None, versions, ["workbook", "row_no"]))
+    assert "Sort" not in plan[plan.rindex("Exchange"):]
 
 
 def test_unused_cells_are_pruned_from_the_scan(spark, small):
