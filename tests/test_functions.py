@@ -37,6 +37,12 @@ def test_parse_date(spark, text, expected):
     assert _one(spark, parse_date, text) == expected
 
 
+def test_parse_date_matches_its_pattern_once(spark):
+    dated = spark.createDataFrame([("5/3/24",), ("5/3/000",)], "d string").select(parse_date("d").alias("d"))
+    assert [str(r["d"]) for r in dated.collect()] == ["0024-03-05", "None"]
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
+
+
 @pytest.mark.parametrize("text, expected", [
     ("1,234,567", 1234567.0),
     (" 45,000 ", 45000.0),
